@@ -5,13 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it is proven small; beyond this it is joined by a shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
+# A dimension is broadcast only when its stored files are proven small; beyond this it is joined by a
+# shuffle (and adaptive execution may still choose a broadcast from the real size at run time).
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1`` rows to find out)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def stored_bytes(df: DataFrame) -> int | None:
+    """Total size of the files ``df`` reads, from file-system metadata (no Spark job); None when ``df``
+    does not read files directly."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    from driftguard.sources import fs
+
+    return fs.total_size(df.sparkSession, files)
+
+
+def is_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when the files behind ``df`` total at most ``max_bytes``; a frame derived from anything but
+    files (sizes unknown) is never assumed small."""
+    size = stored_bytes(df)
+    return size is not None and size <= max_bytes
 
 
 def lookup_left_join(
@@ -22,21 +36,21 @@ def lookup_left_join(
     label: str,
     dim_label: str,
     default: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Adds ``label`` = the dimension's ``dim_label`` for ``df[key]``, or ``default`` when unmatched or NULL.
 
     The dimension is reduced to one row per key first (the smallest label wins), so a repeated dimension
     key can never multiply fact rows. It is broadcast when its row count is within
-    ``max_broadcast_rows``; otherwise Spark joins it by shuffle (and adaptive execution may still pick a
-    broadcast at run time from the real size).
+    its stored files total at most ``max_broadcast_bytes``; otherwise Spark joins it by shuffle (and
+    adaptive execution may still pick a broadcast at run time from the real size).
     """
     slim = (
         dim.where(F.col(dim_key).isNotNull())
         .groupBy(F.col(dim_key).alias("__dim_key"))
         .agg(F.min(dim_label).alias("__dim_label"))
     )
-    if is_small(slim, max_broadcast_rows):
+    if is_small(dim, max_broadcast_bytes):
         slim = F.broadcast(slim)
     joined = df.join(slim, df[key] == slim["__dim_key"], "left")
     return joined.withColumn(label, F.coalesce(F.col("__dim_label"), F.lit(default))).drop(
@@ -47,7 +61,7 @@ def lookup_left_join(
 def lookup_match_flag(df: DataFrame, dim: DataFrame, key: str, dim_key: str, flag: str) -> DataFrame:
     """Adds boolean ``flag``: whether ``df[key]`` equals some ``dim[dim_key]`` (NULL never matches)."""
     keys = dim.where(F.col(dim_key).isNotNull()).select(F.col(dim_key).alias("__match_key")).distinct()
-    if is_small(keys):
+    if is_small(dim):
         keys = F.broadcast(keys)
     joined = df.join(keys, df[key] == keys["__match_key"], "left")
     return joined.withColumn(flag, F.col("__match_key").isNotNull()).drop("__match_key")

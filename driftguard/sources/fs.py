@@ -69,3 +69,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def total_size(spark: SparkSession, paths: list[str]) -> int:
+    """Summed length in bytes of the given files."""
+    total = 0
+    for path in paths:
+        fs_, hpath = _fs_and_path(spark, path)
+        total += int(fs_.getFileStatus(hpath).getLen())
+    return total

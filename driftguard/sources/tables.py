@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Input tables are read-only sources, so a session resolves each path once: reading Parquet infers the
+# schema from file footers, which costs a Spark job per read.
+_RESOLVED: dict[tuple[int, str], DataFrame] = {}
+
+
 class InputTables:
-    """Reads ``{folder}/{name}.parquet``. The folder is always an argument; nothing is assumed about it."""
+    """Reads ``{folder}/{name}.parquet``. The folder is always an argument; nothing is assumed about it.
+
+    Tables under the folder are treated as immutable inputs: each path is resolved once per session.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -16,7 +24,12 @@ class InputTables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        key = (id(self.spark), self.path(name))
+        df = _RESOLVED.get(key)
+        if df is None:
+            df = self.spark.read.parquet(self.path(name))
+            _RESOLVED[key] = df
+        return df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
