@@ -17,6 +17,9 @@ def store(spark: SparkSession, warehouse: Warehouse | None, label: str) -> Wareh
     return warehouse if warehouse is not None else Warehouse.fresh(spark, label)
 
 
-def one_row(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Exactly one row: ``df``'s row (it must have at most one), or all NULLs when it is empty."""
-    return spark.range(1).join(df, how="left").drop("id")
+def one_row(df: DataFrame) -> DataFrame:
+    """Exactly one row: ``df``'s row (it must have at most one), or all NULLs when it is empty. A global
+    aggregate always yields one row, and the maximum of a single value is that value."""
+    from pyspark.sql import functions as F
+
+    return df.agg(*[F.max(c).alias(c) for c in df.columns])

@@ -135,7 +135,7 @@ FROM staged GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1
 def acceptance_result(top: DataFrame, start, end) -> DataFrame:
     """One row: the top day (or NULLs) and ``passed``: it exists, earned > 0 and lies in the window."""
     lo, hi = parse_ts(start), parse_ts(end)
-    row = one_row(top.sparkSession, top)
+    row = one_row(top)
     inside = (F.col("pickup_date") >= F.lit(lo.date())) & (
         F.col("pickup_date").cast("timestamp_ntz") < F.lit(hi).cast("timestamp_ntz")
     )
