@@ -167,14 +167,14 @@ def delete_insert_staging(
 
 def replace_staging_interval(warehouse: Warehouse, fresh: DataFrame, start, end) -> DataFrame:
     target = warehouse.read(STAGING_ASSET, keep_hidden=True)
-    rows, scope = interval_replacement(target, fresh, "pickup_datetime", STAGING_PARTITION, start, end)
-    return warehouse.overwrite_partitions(rows, STAGING_ASSET, STAGING_PARTITION, scope)
+    rows, scope, reads_target = interval_replacement(target, fresh, "pickup_datetime", STAGING_PARTITION, start, end)
+    return warehouse.overwrite_partitions(rows, STAGING_ASSET, STAGING_PARTITION, scope, reads_target)
 
 
 def replace_report_interval(warehouse: Warehouse, fresh: DataFrame, start, end) -> DataFrame:
     target = warehouse.read(REPORT_ASSET, keep_hidden=True)
-    rows, scope = interval_replacement(target, fresh, "pickup_date", REPORT_PARTITION, start, end)
-    return warehouse.overwrite_partitions(rows, REPORT_ASSET, REPORT_PARTITION, scope)
+    rows, scope, reads_target = interval_replacement(target, fresh, "pickup_date", REPORT_PARTITION, start, end)
+    return warehouse.overwrite_partitions(rows, REPORT_ASSET, REPORT_PARTITION, scope, reads_target)
 
 
 def time_interval_replace_staging(

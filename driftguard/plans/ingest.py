@@ -19,8 +19,8 @@ from driftguard.functions.timefns import parse_ts
 from driftguard.operators.checks import CheckSpec, declared_checks, require, run_checks, run_table_checks
 from driftguard.operators.reports import daily_gross_revenue, daily_report, top_revenue_day
 from driftguard.plans.common import inputs, store
-from driftguard.plans.reporting import DAILY_REPORT_SELECT, build_report, build_staging
-from driftguard.plans.staging import DEFAULT_END, DEFAULT_START
+from driftguard.plans.reporting import DAILY_REPORT_SELECT
+from driftguard.plans.staging import DEFAULT_END, DEFAULT_START, staged_trips, staging_rows
 from driftguard.schema import LANDED_ASSET, LOOKUP_ASSET, REPORT_ASSET, STAGING_ASSET
 from driftguard.sources import fs
 from driftguard.sources.monthly_files import SourceFile, TableFiles, manifest, schema_inventory, to_landed
@@ -274,8 +274,9 @@ def monthly_run_from_files(
     ingest_files(table_source(spark, tables_dir), wh, manifest(kinds, start, end), run_time)
     lookup = load_lookup(t.payment_lookup, wh)
     batch = wh.read(LANDED_TABLE).where(F.col("extracted_at") == F.lit(parse_ts(run_time)).cast("timestamp_ntz"))
-    staging = build_staging(spark, batch, lookup, start, end, wh)
-    report = build_report(daily_report(staging), wh)
+    staging = wh.replace(staging_rows(staged_trips(batch, start, end), lookup), STAGING_ASSET)
+    report = wh.replace(daily_report(staging), REPORT_ASSET)
+    # The declared checks include the not-null checks of both tables; they run once, over all four.
     specs = declared_checks(t.column_checks)
     require(
         run_checks({LANDED_ASSET: batch, LOOKUP_ASSET: lookup, STAGING_ASSET: staging, REPORT_ASSET: report}, specs),

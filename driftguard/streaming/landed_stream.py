@@ -71,11 +71,11 @@ class TripVersionsState:
             staged = state.where(valid_amounts())
             if self.derive_staging:
                 staging = staging_rows(staged, self.lookup).withColumn(MONTH, month_start("pickup_datetime"))
-                self.wh.overwrite_partitions(staging, STAGING_ASSET, MONTH, scope)
+                self.wh.overwrite_partitions(staging, STAGING_ASSET, MONTH, scope, reads_target=False)
             if self.derive_report:
                 named = staging_rows(staged, self.lookup)
                 report = daily_report(named).withColumn(MONTH, month_start("pickup_date"))
-                self.wh.overwrite_partitions(report, REPORT_ASSET, MONTH, scope)
+                self.wh.overwrite_partitions(report, REPORT_ASSET, MONTH, scope, reads_target=False)
         finally:
             rows.unpersist()
 
