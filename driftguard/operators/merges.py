@@ -66,14 +66,14 @@ def interval_months(start, end) -> tuple[list[dt.date], list[dt.date]]:
 
 def interval_replacement(
     target: DataFrame, fresh: DataFrame, ts_column: str, month_column: str, start, end
-) -> tuple[DataFrame, list[str], bool]:
+) -> tuple[DataFrame, list[str]]:
     """New content for the month partitions ``[start, end)`` touches: fresh rows inside the interval plus,
-    for partly covered months, the target's rows outside it. Returns the rows, the months in scope (as
-    text, so months that get no rows can be cleared) and whether the rows read the target."""
+    for partly covered months, the target's rows outside it. Returns the rows and the months in scope (as
+    text, so months that get no rows are emptied)."""
     months, partial = interval_months(start, end)
     inside = fresh.where(in_window(ts_column, start, end))
     if partial:
         outside = ~F.coalesce(in_window(ts_column, start, end), F.lit(False))
         keep = target.where(F.col(month_column).isin(partial) & outside)
         inside = inside.unionByName(keep.select(*inside.columns))
-    return inside, [m.isoformat() for m in months], bool(partial)
+    return inside, [m.isoformat() for m in months]
