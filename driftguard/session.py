@@ -7,6 +7,8 @@ folder itself.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and coalesces shuffle partitions at
@@ -22,19 +24,22 @@ RECOMMENDED_CONF = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``. Raises when the session has none."""
-    path = None
-    try:
-        path = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        path = None
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the session has none: in local mode (one machine, so its disk is what every executor shares) a
+    fresh scratch folder is created and set as the checkpoint folder; on a cluster this raises, because a
+    machine-local folder would not survive the loss of an executor.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at shared storage (e.g. an object store or HDFS "
-            "folder) so that tables and stream checkpoints survive the loss of an executor"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at shared storage (e.g. an object store or HDFS "
+                "folder) so that tables and stream checkpoints survive the loss of an executor"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="driftguard-"))
+        path = sc.getCheckpointDir()
     return str(path).rstrip("/")
 
 
