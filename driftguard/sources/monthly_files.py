@@ -139,11 +139,24 @@ class FolderFiles:
         return f"{self.folder}/{source_file.name}"
 
     def record_counts(self, files: Sequence[SourceFile]) -> dict[str, int]:
-        present = [f for f in files if fs.exists(self.spark, self.path(f))]
-        counts = {}
-        for f in present:
-            # Parquet footers hold row counts, so this reads no data pages.
-            counts[f.name] = self.spark.read.parquet(self.path(f)).count()
+        """Records per existing file, from one job that reads only file metadata (no data columns), so
+        files of different schemas can be counted together."""
+        present = {self.path(f): f for f in files if fs.exists(self.spark, self.path(f))}
+        if not present:
+            return {}
+        rows = (
+            self.spark.read.parquet(*present)
+            .select(F.col("_metadata.file_path").alias("file"))
+            .groupBy("file")
+            .count()
+            .collect()
+        )
+        counts = {f.name: 0 for f in present.values()}
+        for file_path, n in rows:
+            # A monthly file is a Parquet file or a folder of part files; its name appears in the path.
+            for f in present.values():
+                if file_path.endswith(f"/{f.name}") or f"/{f.name}/" in file_path:
+                    counts[f.name] += int(n)
         return counts
 
     def read(self, source_file: SourceFile) -> DataFrame:

@@ -33,6 +33,7 @@ def test_mixed_schemas_missing_month_and_resume(spark, tmp_path):
     write_month(spark, folder, 3, "double")
     source = FolderFiles(spark, folder)
     files = manifest(["yellow"], "2024-01-01", "2024-04-01")
+    assert source.record_counts(files) == {"yellow_tripdata_2024-01.parquet": 2, "yellow_tripdata_2024-03.parquet": 2}
     wh = Warehouse.fresh(spark, "ingest-test")
     assert ingest_files(source, wh, files[:1], RUN) == ["yellow_tripdata_2024-01.parquet"]
     assert ingest_files(source, wh, files, RUN) == ["yellow_tripdata_2024-03.parquet"]
