@@ -23,7 +23,7 @@ from driftguard.plans.reporting import DAILY_REPORT_SELECT
 from driftguard.plans.staging import DEFAULT_END, DEFAULT_START, staged_trips, staging_rows
 from driftguard.schema import LANDED_ASSET, LOOKUP_ASSET, REPORT_ASSET, STAGING_ASSET
 from driftguard.sources import fs
-from driftguard.sources.monthly_files import SourceFile, TableFiles, manifest, schema_inventory, to_landed
+from driftguard.sources.monthly_files import SourceFile, TableFiles, manifest, schema_inventory
 from driftguard.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

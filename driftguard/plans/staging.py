@@ -58,7 +58,3 @@ def staging_rows(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """Staged trips in the staging table's layout: trip hash, payment name, and the staging columns."""
     named = name_payments(trips, lookup).withColumn("trip_id", trip_hash())
     return named.select(*STAGING_NAMES)
-
-
-def staging_table(landed: DataFrame, lookup: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return staging_rows(staged_trips(landed, start, end), lookup)

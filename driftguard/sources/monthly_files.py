@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftguard.functions.timefns import month_starts
-from driftguard.schema import LANDED_COLUMNS, LANDED_NAMES, type_name
+from driftguard.schema import LANDED_COLUMNS, type_name
 from driftguard.sources import fs
 
 LANDED_TYPES = dict(LANDED_COLUMNS)

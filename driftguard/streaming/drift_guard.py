@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftguard.operators.drift import (
     ExpectedColumn,
@@ -82,10 +81,3 @@ def stream_ingest_with_drift_guard(
     run_until_caught_up(notices, guard.on_batch, f"{warehouse.root}/_streams/{name}", f"driftguard_{name}")
     return warehouse.read(LANDED_ASSET)
 
-
-def quarantine_log(warehouse: Warehouse) -> DataFrame | None:
-    return warehouse.read(QUARANTINE_LOG) if warehouse.exists(QUARANTINE_LOG) else None
-
-
-def rows_of(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in df.columns])
