@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Input tables are read-only sources, so a session resolves each path once: reading Parquet infers the
 # schema from file footers, which costs a Spark job per read.
-_RESOLVED: dict[tuple[int, str], DataFrame] = {}
+_RESOLVED: dict[tuple[int, str, str], DataFrame] = {}
 
 
 class InputTables:
@@ -24,7 +24,7 @@ class InputTables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        key = (id(self.spark), self.path(name))
+        key = (id(self.spark), self.spark.sparkContext.applicationId, self.path(name))
         df = _RESOLVED.get(key)
         if df is None:
             df = self.spark.read.parquet(self.path(name))
