@@ -299,6 +299,23 @@ FROM staged GROUP BY taxi_type
 """
 
 
+def zone_hour_revenue(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Staged trips and gross revenue per pickup zone, taxi type and clock hour of pickup over the window:
+    the drill-down behind the hot-zone ranking and the hourly profile. Counts combine map-side, so the
+    hot zone adds one row per task to the shuffle."""
+    staged = staged_trips(inputs(spark, tables_dir).trips_landed, start, end)
+    return staged.groupBy(
+        "pu_location_id", "taxi_type", F.hour("pickup_datetime").cast("int").alias("pickup_hour")
+    ).agg(F.count(F.lit(1)).alias("trips"), cents_sum("total_amount").alias("gross_revenue"))
+
+
+ZONE_HOUR_REVENUE_SQL = STAGED_TRIPS_CTE + """
+SELECT pu_location_id, taxi_type, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trips,
+       CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS gross_revenue
+FROM staged GROUP BY 1, 2, 3
+"""
+
+
 def rebuild_window(
     spark: SparkSession,
     tables_dir: str,
