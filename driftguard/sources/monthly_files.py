@@ -8,6 +8,7 @@ Files are named ``{kind}_tripdata_{YYYY-MM}.parquet``. Two stores are supported:
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from driftguard.functions.timefns import month_starts
 from driftguard.schema import LANDED_COLUMNS, type_name
 from driftguard.sources import fs
 
+log = logging.getLogger(__name__)
+
 LANDED_TYPES = dict(LANDED_COLUMNS)
 # Trip timestamps carry a kind prefix in the source files: tpep_ (yellow) or lpep_ (green).
 _TIMESTAMP_PREFIX = re.compile(r"^[a-z]pep_(pickup_datetime|dropoff_datetime)$")
@@ -139,24 +142,33 @@ class FolderFiles:
         return f"{self.folder}/{source_file.name}"
 
     def record_counts(self, files: Sequence[SourceFile]) -> dict[str, int]:
-        """Records per existing file, from one job that reads only file metadata (no data columns), so
-        files of different schemas can be counted together."""
+        """Records per file that exists and holds readable records, from ONE job that reads only file
+        metadata (no data columns), so files of different schemas are counted together. A corrupt file
+        is skipped by the reader and, like an empty one, counts as not loaded."""
         present = {self.path(f): f for f in files if fs.exists(self.spark, self.path(f))}
         if not present:
             return {}
-        rows = (
-            self.spark.read.parquet(*present)
-            .select(F.col("_metadata.file_path").alias("file"))
-            .groupBy("file")
-            .count()
-            .collect()
-        )
-        counts = {f.name: 0 for f in present.values()}
+        try:
+            rows = (
+                self.spark.read.option("ignoreCorruptFiles", "true")
+                .parquet(*present)
+                .select(F.col("_metadata.file_path").alias("file"))
+                .groupBy("file")
+                .count()
+                .collect()
+            )
+        except Exception as exc:
+            log.warning("no requested source file could be read (%s)", type(exc).__name__)
+            return {}
+        counts: dict[str, int] = {}
         for file_path, n in rows:
             # A monthly file is a Parquet file or a folder of part files; its name appears in the path.
             for f in present.values():
                 if file_path.endswith(f"/{f.name}") or f"/{f.name}/" in file_path:
-                    counts[f.name] += int(n)
+                    counts[f.name] = counts.get(f.name, 0) + int(n)
+        for f in present.values():
+            if f.name not in counts:
+                log.warning("source file %s holds no readable records; skipped", f.name)
         return counts
 
     def read(self, source_file: SourceFile) -> DataFrame:

@@ -45,6 +45,18 @@ def test_mixed_schemas_missing_month_and_resume(spark, tmp_path):
     assert landed.where("airport_fee IS NULL").count() == 4
 
 
+def test_corrupt_file_is_reported_and_skipped(spark, tmp_path):
+    folder = tmp_path / "files"
+    write_month(spark, str(folder), 1, "bigint")
+    # Deliberately corrupted bytes, made up for the test.
+    (folder / "yellow_tripdata_2024-02.parquet").write_bytes(b"not a parquet file")
+    source = FolderFiles(spark, str(folder))
+    files = manifest(["yellow"], "2024-01-01", "2024-03-01")
+    assert source.record_counts(files) == {"yellow_tripdata_2024-01.parquet": 2}
+    wh = Warehouse.fresh(spark, "corrupt")
+    assert ingest_files(source, wh, files, RUN) == ["yellow_tripdata_2024-01.parquet"]
+
+
 def test_no_file_fails(spark, tmp_path):
     source = FolderFiles(spark, str(tmp_path / "empty"))
     with pytest.raises(NoSourceFiles):
