@@ -35,3 +35,26 @@ def test_writes_are_refused(sql):
 def test_reads_are_allowed():
     check_read_only("-- comment\nSELECT 'drop table' AS s FROM trips_report WHERE taxi_type = :kind")
     check_read_only("WITH x AS (SELECT 1 AS a) SELECT a FROM x")
+
+
+def test_snapshot_round_trip_and_diff(spark, tiny, tmp_path):
+    from pyspark.sql import functions as F
+
+    from driftguard.operators.reports import daily_report
+    from driftguard.plans.monitoring import diff_against_snapshot
+    from driftguard.plans.publishing import export_csv_snapshot, read_csv_snapshot
+    from driftguard.plans.staging import name_payments, staged_trips
+    from driftguard.schema import REPORT_COLUMNS, REPORT_KEY, ddl
+
+    t = InputTables(spark, tiny)
+    report = daily_report(name_payments(staged_trips(t.trips_landed), t.payment_lookup))
+    path = str(tmp_path / "golden")
+    export_csv_snapshot(report, path, REPORT_KEY)
+    back = read_csv_snapshot(spark, path, ddl(REPORT_COLUMNS))
+    assert sorted(tuple(r) for r in back.drop("line_number").collect()) == sorted(tuple(r) for r in report.collect())
+    keys = [tuple(r[k] for k in REPORT_KEY) for r in back.orderBy("line_number").collect()]
+    assert keys == sorted(keys)
+    assert diff_against_snapshot(report, back).count() == 0
+    changed = report.withColumn("total_amount", F.when(F.col("taxi_type") == "green", F.col("total_amount") + 1).otherwise(F.col("total_amount")))
+    kinds = {r["change"] for r in diff_against_snapshot(changed, back).collect()}
+    assert kinds == {"changed"}
