@@ -105,6 +105,26 @@ def landed_batch(source, files: Sequence[SourceFile], run_time) -> DataFrame:
     return batch
 
 
+SOURCE_SCHEMA_INVENTORY_SQL = """
+WITH cols AS (
+  SELECT CASE table_name WHEN 'yellow_tripdata' THEN 'yellow' ELSE 'green' END AS source, ordinal_position AS ordinal,
+         column_name AS source_column,
+         CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS source_type,
+         CASE WHEN regexp_matches(column_name, '^[a-z]pep_(pickup|dropoff)_datetime$') THEN substr(column_name, 6)
+              ELSE lower(regexp_replace(regexp_replace(column_name, '([a-z0-9])([A-Z])', '\\1_\\2', 'g'), '([A-Z])([A-Z][a-z])', '\\1_\\2', 'g'))
+         END AS candidate
+  FROM information_schema.columns WHERE table_name IN ('yellow_tripdata', 'green_tripdata')
+), landed AS (
+  SELECT DISTINCT column_name, data_type FROM expected_columns
+  WHERE asset = 'ingestion.trips' AND column_name NOT IN ('taxi_type', 'extracted_at')
+)
+SELECT c.source, CAST(c.ordinal AS INTEGER) AS ordinal, c.source_column, c.source_type,
+       l.column_name AS target_column, l.data_type AS target_type
+FROM cols c LEFT JOIN landed l ON l.column_name = c.candidate
+"""
+
+
 def ingest_files(
     source,
     warehouse: Warehouse,
