@@ -125,6 +125,21 @@ FROM cols c LEFT JOIN landed l ON l.column_name = c.candidate
 """
 
 
+def record_load_report(warehouse: Warehouse, files, counts: dict[str, int], run_time, landing_now: set[str]) -> None:
+    """Append one row per requested file to the load log: whether it exists, its records, and whether
+    this attempt lands it (a restarted run lands only what is still missing)."""
+    rows = [
+        (parse_ts(run_time), kind, month, name, loaded, records, name in landing_now)
+        for kind, month, name, loaded, records in load_report_rows(files, counts)
+    ]
+    report = warehouse.spark.createDataFrame(
+        rows,
+        "run_time timestamp_ntz, taxi_type string, year_month string, file_name string, loaded boolean, "
+        "records bigint, landed_now boolean",
+    )
+    warehouse.append(report, LOAD_LOG_TABLE)
+
+
 def ingest_files(
     source,
     warehouse: Warehouse,
@@ -142,6 +157,7 @@ def ingest_files(
     stamp = parse_ts(run_time).strftime("%Y%m%dT%H%M%S")
     done = warehouse.manifest_entries(table, prefix=f"{stamp}-")
     todo = [f for f in files if f.name in counts and f.name not in done]
+    record_load_report(warehouse, files, counts, run_time, {f.name for f in todo})
     if not todo:
         log.info("run %s: every requested file is already landed", stamp)
         return []

@@ -40,6 +40,8 @@ def test_mixed_schemas_missing_month_and_resume(spark, tmp_path):
     assert ingest_files(source, wh, files, RUN) == []
     landed = wh.read("ingestion.trips")
     assert landed.count() == 4
+    log_rows = wh.read("ingestion.load_log").where("year_month = '2024-02'").collect()
+    assert log_rows and all(not r["loaded"] and r["records"] == 0 for r in log_rows)
     assert dict(landed.dtypes)["payment_type"] == "int"
     assert {r["taxi_type"] for r in landed.collect()} == {"yellow"}
     assert landed.where("airport_fee IS NULL").count() == 4
