@@ -15,7 +15,15 @@ from driftguard.functions.timefns import month_start, month_starts, parse_ts
 from driftguard.operators.merges import delete_insert, interval_replacement, merge_upsert
 from driftguard.operators.reports import daily_counts_and_revenue
 from driftguard.plans.common import inputs, store
-from driftguard.plans.staging import DEFAULT_END, DEFAULT_START, name_payments, staged_trips, staging_rows
+from driftguard.plans.staging import (
+    DEFAULT_END,
+    DEFAULT_START,
+    counts_report_sql,
+    name_payments,
+    staged_trips,
+    staging_rows,
+    staging_sql,
+)
 from driftguard.schema import REPORT_ASSET, REPORT_KEY, STAGING_ASSET, STAGING_NAMES
 from driftguard.sources.warehouse import Warehouse
 
@@ -48,33 +56,6 @@ def counts_report(landed: DataFrame, lookup: DataFrame, start, end) -> DataFrame
     )
 
 
-def staging_sql(source: str, lo: str = "2024-01-01 00:00:00", hi: str = "2024-07-01 00:00:00") -> str:
-    """SQL (DuckDB dialect) of the staging rows built from ``source``; used to cross-check the jobs."""
-    return f"""
-SELECT upper(to_hex(md5(coalesce(taxi_type, '') || coalesce(strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'), '')
-         || coalesce(strftime(dropoff_datetime, '%Y-%m-%d %H:%M:%S'), '') || coalesce(CAST(pu_location_id AS VARCHAR), '')
-         || coalesce(CAST(do_location_id AS VARCHAR), '')))) AS trip_id,
-       taxi_type, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, payment_type,
-       coalesce(l.payment_type_name, 'unknown') AS payment_type_name, fare_amount, total_amount
-FROM (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY taxi_type, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id, passenger_count
-      ORDER BY extracted_at DESC, total_amount DESC NULLS LAST, fare_amount DESC NULLS LAST,
-               trip_distance DESC NULLS LAST, payment_type DESC NULLS LAST) AS version_rank
-    FROM {source}
-    WHERE pickup_datetime >= TIMESTAMP '{lo}' AND pickup_datetime < TIMESTAMP '{hi}' AND vendor_id IS NOT NULL
-  ) WHERE version_rank = 1 AND fare_amount >= 0 AND total_amount >= 0 AND trip_distance >= 0
-) s LEFT JOIN payment_lookup l ON s.payment_type = l.payment_type_id"""
-
-
-def counts_report_sql(source: str, lo: str = "2024-01-01 00:00:00", hi: str = "2024-07-01 00:00:00") -> str:
-    return f"""
-SELECT CAST(pickup_datetime AS DATE) AS pickup_date, taxi_type, payment_type_name, count(*) AS trip_count,
-       CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS total_amount
-FROM ({staging_sql(source, lo, hi)}) GROUP BY 1, 2, 3"""
-
-
 _BEFORE_APRIL = "(SELECT * FROM trips_landed WHERE extracted_at < TIMESTAMP '2024-04-01 00:00:00')"
 _FROM_APRIL = "(SELECT * FROM trips_landed WHERE extracted_at >= TIMESTAMP '2024-04-01 00:00:00')"
 _BEFORE_APRIL_10 = "(SELECT * FROM trips_landed WHERE extracted_at < TIMESTAMP '2024-04-10 00:00:00')"
