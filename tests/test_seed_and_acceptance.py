@@ -13,6 +13,7 @@ def write_csv(path, text):
 
 
 def test_seed_csv_loads_typed_and_untrimmed(spark, tmp_path):
+    # A made-up seed; the second name keeps its leading space on purpose.
     path = write_csv(tmp_path / "seed.csv", "payment_type_id,payment_type_name\n0,flex_fare\n1, credit card\n")
     wh = Warehouse.fresh(spark, "seed")
     table = load_lookup(read_seed_csv(spark, path), wh)
@@ -22,6 +23,7 @@ def test_seed_csv_loads_typed_and_untrimmed(spark, tmp_path):
 
 @pytest.mark.parametrize("text", ["payment_type_id,payment_type_name\n1,a\n1,b\n", "payment_type_id,payment_type_name\n,a\n"])
 def test_seed_with_bad_keys_is_refused_and_nothing_written(spark, tmp_path, text):
+    # Made-up seeds with a repeated and a missing key.
     path = write_csv(tmp_path / "seed.csv", text)
     wh = Warehouse.fresh(spark, "seed-bad")
     with pytest.raises(CheckFailed):
