@@ -102,3 +102,31 @@ def test_rename_then_repair_is_the_identity(spark, tiny):
     assert status == "found"
     assert repaired.columns == original.columns
     assert repaired.exceptAll(original).count() == 0 and original.exceptAll(repaired).count() == 0
+
+
+key_strategy = st.tuples(st.sampled_from(["a", "b", "c"]), st.sampled_from([None, 1.0, 2.0]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(key_strategy, st.integers(0, 9)), max_size=8),
+    st.lists(st.tuples(key_strategy, st.integers(10, 19)), max_size=6, unique_by=lambda r: r[0]),
+)
+def test_upsert_and_delete_insert_match_brute_force(spark, target_rows, update_rows):
+    from driftguard.operators.merges import delete_insert, merge_upsert
+
+    schema = "k string, p double, v int"
+    target = spark.createDataFrame([(k, p, v) for (k, p), v in target_rows], schema)
+    updates = spark.createDataFrame([(k, p, v) for (k, p), v in update_rows], schema)
+    update_keys = {key for key, _ in update_rows}
+    expected_upsert = sorted(
+        [(k, p, v) for (k, p), v in target_rows if (k, p) not in update_keys] + [(k, p, v) for (k, p), v in update_rows],
+        key=str,
+    )
+    assert sorted((tuple(r) for r in merge_upsert(target, updates, ["k", "p"]).collect()), key=str) == expected_upsert
+    batch_ids = {k for (k, _), _ in update_rows}
+    expected_delete_insert = sorted(
+        [(k, p, v) for (k, p), v in target_rows if k not in batch_ids] + [(k, p, v) for (k, p), v in update_rows],
+        key=str,
+    )
+    assert sorted((tuple(r) for r in delete_insert(target, updates, ["k"]).collect()), key=str) == expected_delete_insert
