@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driftguard.functions.money import cents_sum
 from driftguard.functions.timefns import parse_ts
-from driftguard.operators.checks import not_null_specs, require, run_table_checks
+from driftguard.operators.checks import not_null_specs, observed_checks, require_rows
 from driftguard.operators.lookup import lookup_match_flag
 from driftguard.operators.reports import (
     daily_gross_revenue as daily_gross_revenue_of,
@@ -63,16 +63,19 @@ WITH in_window AS (
 def build_staging(
     spark: SparkSession, landed: DataFrame, lookup: DataFrame, start, end, warehouse: Warehouse
 ) -> DataFrame:
-    """Replace the staging table with the window's staged trips and check its required columns."""
-    staged = warehouse.replace(staging_rows(staged_trips(landed, start, end), lookup), STAGING_ASSET)
-    require(run_table_checks(staged, not_null_specs(STAGING_ASSET, STAGING_REQUIRED)), STAGING_ASSET)
+    """Replace the staging table with the window's staged trips; its required columns are checked while
+    the table is written (an observation of the write, no second pass)."""
+    rows, results = observed_checks(staging_rows(staged_trips(landed, start, end), lookup), not_null_specs(STAGING_ASSET, STAGING_REQUIRED))
+    staged = warehouse.replace(rows, STAGING_ASSET)
+    require_rows(results(), STAGING_ASSET)
     return staged
 
 
 def build_report(report: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the report table and check its required columns."""
-    stored = warehouse.replace(report, REPORT_ASSET)
-    require(run_table_checks(stored, not_null_specs(REPORT_ASSET, REPORT_REQUIRED)), REPORT_ASSET)
+    """Replace the report table, checking its required columns during the write."""
+    rows, results = observed_checks(report, not_null_specs(REPORT_ASSET, REPORT_REQUIRED))
+    stored = warehouse.replace(rows, REPORT_ASSET)
+    require_rows(results(), REPORT_ASSET)
     return stored
 
 
