@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftguard.functions.timefns import parse_ts
-from driftguard.operators.checks import CheckSpec, declared_checks, require, run_checks, run_table_checks
+from driftguard.operators.checks import (
+    CheckSpec,
+    declared_checks,
+    observed_checks,
+    require,
+    require_rows,
+    run_checks,
+    run_table_checks,
+)
 from driftguard.operators.reports import daily_gross_revenue, daily_report, top_revenue_day
 from driftguard.plans.common import inputs, store
 from driftguard.plans.reporting import DAILY_REPORT_SELECT
@@ -310,12 +318,23 @@ def monthly_run_from_files(
     ingest_files(table_source(spark, tables_dir), wh, manifest(kinds, start, end), run_time)
     lookup = load_lookup(t.payment_lookup, wh)
     batch = wh.read(LANDED_TABLE).where(F.col("extracted_at") == F.lit(parse_ts(run_time)).cast("timestamp_ntz"))
-    staging = wh.replace(staging_rows(staged_trips(batch, start, end), lookup), STAGING_ASSET)
-    report = wh.replace(daily_report(staging), REPORT_ASSET)
-    # The declared checks include the not-null checks of both tables; they run once, over all four.
     specs = declared_checks(t.column_checks)
+
+    def observed(df, asset):
+        # Row checks of the tables built here are evaluated while they are written.
+        return observed_checks(df, [s for s in specs if s.asset == asset and s.check_name != "unique"])
+
+    staging_rows_checked, staging_results = observed(staging_rows(staged_trips(batch, start, end), lookup), STAGING_ASSET)
+    staging = wh.replace(staging_rows_checked, STAGING_ASSET)
+    report_rows_checked, report_results = observed(daily_report(staging), REPORT_ASSET)
+    report = wh.replace(report_rows_checked, REPORT_ASSET)
+    require_rows(staging_results() + report_results(), "monthly run")
+    # The remaining declared checks: the landed batch, the lookup, and any uniqueness check.
+    rest = [
+        s for s in specs if s.asset in (LANDED_ASSET, LOOKUP_ASSET) or s.check_name == "unique"
+    ]
     require(
-        run_checks({LANDED_ASSET: batch, LOOKUP_ASSET: lookup, STAGING_ASSET: staging, REPORT_ASSET: report}, specs),
+        run_checks({LANDED_ASSET: batch, LOOKUP_ASSET: lookup, STAGING_ASSET: staging, REPORT_ASSET: report}, rest),
         "monthly run",
     )
     wh.replace(top_revenue_day(daily_gross_revenue(staging)), "reports.top_revenue_day")
