@@ -11,27 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftguard.functions.money import cents_sum
-from driftguard.functions.timefns import parse_ts
+from driftguard.functions.timefns import month_start, parse_ts
 from driftguard.operators.checks import not_null_specs, observed_checks, require_rows
 from driftguard.operators.lookup import lookup_match_flag
-from driftguard.operators.reports import (
-    daily_gross_revenue as daily_gross_revenue_of,
-)
-from driftguard.operators.reports import (
-    daily_report,
-    monthly_report,
-    top_revenue_day,
-    top_revenue_day_per,
-)
+from driftguard.operators.reports import daily_gross_revenue as daily_gross_revenue_of
+from driftguard.operators.reports import daily_report, monthly_report, top_revenue_day, top_revenue_day_per
 from driftguard.plans.common import inputs, one_row, store
-from driftguard.plans.staging import (
-    DEFAULT_END,
-    DEFAULT_START,
-    name_payments,
-    staged_trips,
-    staging_rows,
-)
-from driftguard.functions.timefns import month_start
+from driftguard.plans.staging import DEFAULT_END, DEFAULT_START, name_payments, staged_trips, staging_rows
 from driftguard.schema import REPORT_ASSET, STAGING_ASSET
 from driftguard.sources.warehouse import Warehouse
 
