@@ -63,3 +63,13 @@ def test_no_file_fails(spark, tmp_path):
     source = FolderFiles(spark, str(tmp_path / "empty"))
     with pytest.raises(NoSourceFiles):
         ingest_files(source, Warehouse.fresh(spark, "none"), manifest(["green"], "2024-01-01", "2024-02-01"), RUN)
+
+
+def test_seed_if_empty_loads_once(spark, tiny, tmp_path):
+    from driftguard.plans.ingest import seed_if_empty
+
+    target = str(tmp_path / "landed")
+    first = seed_if_empty(spark, tiny, target=target).first()
+    assert (first["loaded"], first["rows_before"]) == (True, 0) and first["rows_after"] > 0
+    second = seed_if_empty(spark, tiny, target=target).first()
+    assert (second["loaded"], second["rows_before"], second["rows_after"]) == (False, first["rows_after"], first["rows_after"])
