@@ -30,7 +30,6 @@ from driftguard.sources.warehouse import Warehouse
 STAGING_PARTITION = "__pickup_month"
 REPORT_PARTITION = "__pickup_month"
 MERGE_KEY = ["trip_id", "passenger_count"]
-BACKFILL_LOG = "reports.trips_report_backfill_log"
 
 
 def _ts(value):
@@ -212,16 +211,15 @@ def backfill_months(
         )
         empty = partitioned_report(empty)
         warehouse.replace(empty, REPORT_ASSET, REPORT_PARTITION)
-    done = set(warehouse.segment_names(BACKFILL_LOG)) if warehouse.exists(BACKFILL_LOG) else set()
+    done = warehouse.done_steps(REPORT_ASSET)
     months = month_starts(start, end)
     for i, month in enumerate(months):
-        if f"s-{month.isoformat()}" in done:
+        if f"backfill-{month.isoformat()}" in done:
             continue
         month_end = months[i + 1] if i + 1 < len(months) else parse_ts(end).date()
         fresh = counts_report(landed, lookup, month, month_end)
         replace_report_interval(warehouse, fresh, month, month_end)
-        marker = spark.createDataFrame([(month,)], "month date")
-        warehouse.append(marker, BACKFILL_LOG, segment=month.isoformat())
+        warehouse.mark_done(REPORT_ASSET, f"backfill-{month.isoformat()}")
     return warehouse.read(REPORT_ASSET)
 
 

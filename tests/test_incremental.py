@@ -38,8 +38,11 @@ def test_month_by_month_backfill_equals_full_rebuild(spark, tiny, warehouse):
     backfilled = backfill_months(spark, t.trips_landed, t.payment_lookup, "2024-01-01", "2024-07-01", warehouse)
     full = counts_report(t.trips_landed, t.payment_lookup, "2024-01-01", "2024-07-01").drop("__pickup_month")
     assert rows_of(backfilled) == rows_of(full)
+    version = warehouse.current_version(REPORT_ASSET)
     again = backfill_months(spark, t.trips_landed, t.payment_lookup, "2024-01-01", "2024-07-01", warehouse)
     assert rows_of(again) == rows_of(full)
+    # Every month is recorded as finished, so the repeated backfill writes nothing.
+    assert warehouse.current_version(REPORT_ASSET) == version
 
 
 def test_interval_replace_is_idempotent_and_keeps_outside_rows(spark, tiny, warehouse):
