@@ -97,10 +97,17 @@ def _affected(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def upsert_staging(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Upsert staged trips by (trip_id, passenger_count); fails without writing on repeated update keys."""
-    target = warehouse.read(STAGING_ASSET, keep_hidden=True)
-    merged = merge_upsert(_affected(target, updates), updates, MERGE_KEY)
-    return warehouse.overwrite_partitions(merged, STAGING_ASSET, STAGING_PARTITION)
+    """Upsert staged trips by (trip_id, passenger_count); fails without writing on repeated update keys.
+
+    The updates are read twice (the key check, then the merge), so they are persisted meanwhile; a lost
+    executor's cached blocks are recomputed from their lineage."""
+    updates = updates.persist()
+    try:
+        target = warehouse.read(STAGING_ASSET, keep_hidden=True)
+        merged = merge_upsert(_affected(target, updates), updates, MERGE_KEY)
+        return warehouse.overwrite_partitions(merged, STAGING_ASSET, STAGING_PARTITION)
+    finally:
+        updates.unpersist()
 
 
 def delete_insert_staged(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
