@@ -43,7 +43,30 @@ def shared_dir(spark: SparkSession) -> str:
     return str(path).rstrip("/")
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Apply :data:`RECOMMENDED_CONF` to a running session (runtime SQL settings only)."""
-    for key, value in RECOMMENDED_CONF.items():
+# Target bytes per shuffle partition and per file split: large enough to amortise task overhead, small
+# enough that a sort or hash build of one partition fits in executor memory without heavy spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scaled_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Settings sized for a job reading ``input_bytes``: the initial shuffle partition count gives each
+    partition about ``target_partition_bytes`` (adaptive execution coalesces smaller ones at run time),
+    file splits are the same size, and skewed partitions above a few times the target are split."""
+    partitions = max(200, min(200_000, -(-int(input_bytes) // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
+def apply_recommended_conf(spark: SparkSession, input_bytes: int | None = None) -> None:
+    """Apply :data:`RECOMMENDED_CONF` to a running session (runtime SQL settings only) and, when the
+    expected input size is given, the partition sizing of :func:`scaled_conf`."""
+    settings = dict(RECOMMENDED_CONF)
+    if input_bytes is not None:
+        settings.update(scaled_conf(input_bytes))
+    for key, value in settings.items():
         spark.conf.set(key, value)

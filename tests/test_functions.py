@@ -79,3 +79,13 @@ def test_source_names_map_to_landed_names():
     assert landed_name("RatecodeID") == "ratecode_id"
     assert landed_name("ehail_fee") is None
     assert landed_name("source_file") is None
+
+
+def test_partition_sizing_scales_with_input():
+    from driftguard.session import TARGET_PARTITION_BYTES, scaled_conf
+
+    small = scaled_conf(10 * 2**20)
+    large = scaled_conf(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // TARGET_PARTITION_BYTES
+    assert large["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)
