@@ -45,12 +45,15 @@ def lookup_left_join(
     its stored files total at most ``max_broadcast_bytes``; otherwise Spark joins it by shuffle (and
     adaptive execution may still pick a broadcast at run time from the real size).
     """
+    small = is_small(dim, max_broadcast_bytes)
+    # A proven-small dimension is reduced in one partition (no shuffle stage of its own) and broadcast.
+    source = dim.coalesce(1) if small else dim
     slim = (
-        dim.where(F.col(dim_key).isNotNull())
+        source.where(F.col(dim_key).isNotNull())
         .groupBy(F.col(dim_key).alias("__dim_key"))
         .agg(F.min(dim_label).alias("__dim_label"))
     )
-    if is_small(dim, max_broadcast_bytes):
+    if small:
         slim = F.broadcast(slim)
     joined = df.join(slim, df[key] == slim["__dim_key"], "left")
     return joined.withColumn(label, F.coalesce(F.col("__dim_label"), F.lit(default))).drop(
@@ -60,8 +63,10 @@ def lookup_left_join(
 
 def lookup_match_flag(df: DataFrame, dim: DataFrame, key: str, dim_key: str, flag: str) -> DataFrame:
     """Adds boolean ``flag``: whether ``df[key]`` equals some ``dim[dim_key]`` (NULL never matches)."""
-    keys = dim.where(F.col(dim_key).isNotNull()).select(F.col(dim_key).alias("__match_key")).distinct()
-    if is_small(dim):
+    small = is_small(dim)
+    source = dim.coalesce(1) if small else dim
+    keys = source.where(F.col(dim_key).isNotNull()).select(F.col(dim_key).alias("__match_key")).distinct()
+    if small:
         keys = F.broadcast(keys)
     joined = df.join(keys, df[key] == keys["__match_key"], "left")
     return joined.withColumn(flag, F.col("__match_key").isNotNull()).drop("__match_key")
