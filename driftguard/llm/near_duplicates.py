@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from driftguard.llm.components import connected_components
 from driftguard.llm.scratch import Scratch
@@ -32,6 +33,9 @@ COORDINATES = BANDS * BAND_ROWS
 # with a deviation of 3.7; more than 40 differ once in 10^9 times.
 MOST_BITS_APART = 40
 
+# The same for sketches of 2048 bits: 256 on average, a deviation of 15, and more than 335 once in 10^7 times.
+WIDE_BITS, MOST_WIDE_BITS_APART = 2048, 335
+
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -59,12 +63,13 @@ def sketches(codes: np.ndarray, first: np.ndarray, size: int = COORDINATES) -> n
     count = len(first) - 1
     owner = np.repeat(np.arange(count), np.diff(first))
     best = np.full(count * size, _EMPTY)
+    value_bits = 64 - (2 * size - 1).bit_length()  # the bits above hold the round
     for turn in range(2 * size):
         if not len(codes):
             break
         hashes = mix(codes, turn)
         place = ((hashes >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32) if turn < size else turn - size
-        value = (hashes & np.uint64(2**55 - 1)) | np.uint64(turn << 55)
+        value = (hashes & np.uint64(2**value_bits - 1)) | np.uint64(turn << value_bits)
         np.minimum.at(best, owner * size + np.asarray(place).astype(np.int64), value)
         wanting = (best.reshape(count, size) == _EMPTY).any(axis=1)[owner]
         codes, owner = codes[wanting], owner[wanting]
@@ -120,6 +125,45 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a bigint, b bigint")
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _shingles(texts: pa.Array) -> pa.Array:
+    codes, first = shingle_sets(read_words(texts, lower=True))
+    return pa.ListArray.from_arrays(first.astype(np.int32), codes.view(np.int64))
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _wide_bits(texts: pa.Array) -> pa.Array:
+    sketch = sketches(*shingle_sets(read_words(texts, lower=True)), WIDE_BITS)
+    bits = np.packbits((sketch & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(0, bits.size + 1, bits.shape[1], dtype=np.int32), bits.ravel())
+
+
+def _pairs_by_rare_shingles(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of different components that can be similar enough, among ``sets``.
+
+    Order the shingles of every set by how many sets have them, rarest first. Of two sets that are similar enough,
+    the smaller then has one of its first 1/7 (plus one) among the first 1/4 (plus one) of the larger. Those of near
+    copies that differ too much are mostly their own, so that few such copies meet, and those that do are compared
+    by long sketches before their texts are.
+    """
+    open_texts = texts.join(sets.select("id"), "id", "left_semi")
+    shingles = open_texts.select("id", F.explode(_shingles("text")).alias("shingle")).distinct()
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("sets"))
+    ordered = shingles.join(spread, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("rare"))
+    percent = MIN_SIMILARITY_PERCENT
+    wide = open_texts.select("id", _wide_bits("text").alias("wide"))
+    first = ordered.join(sets, "id").join(wide, "id").select(
+        "id", "n", "component_id", "bits1", "bits2", *(F.coalesce(F.col("wide")[k], F.lit(0)).alias(f"wide{k}") for k in range(WIDE_BITS // 64)),
+        F.posexplode(F.expr(f"slice(rare, 1, n - int(ceil({percent} * n / 100)) + 1)")).alias("place", "entry"),
+    ).where("entry.sets > 1").withColumn("shingle", F.col("entry.shingle"))
+    smaller = first.where(f"place <= n - int(ceil({2 * percent} * n / {100 + percent}))")
+    ahead = "(x.n < y.n or x.n = y.n and x.id < y.id) and x.component_id != y.component_id"
+    apart = " + ".join(f"bit_count(x.wide{k} ^ y.wide{k})" for k in range(WIDE_BITS // 64))
+    alike = f"{_plausible('x', 'y')} and {apart} <= {MOST_WIDE_BITS_APART}"
+    pairs = smaller.alias("x").join(first.alias("y"), F.expr(f"x.shingle = y.shingle and {ahead} and {alike}"))
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def _plausible(a: str, b: str) -> str:
     """Condition on two entries of a bucket that every pair of similar enough sets meets."""
     return (
@@ -138,8 +182,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``component_id``.
 
     Exact copies merge first, by a 128-bit hash of their sets. Within a band's bucket each set is then compared
-    only with the bucket's first set, which joins most of a group of near copies; what is still apart afterwards
-    and shares a bucket is compared pair by pair, so no link that could join two groups is left out.
+    only with the bucket's first set, which joins most of a group of near copies. What is still apart afterwards and
+    shares a bucket is compared wherever two sets have rare shingles in common, as similar sets must, so no link
+    that could join two groups is left out.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
@@ -162,9 +207,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "apart",
     )
     mixed = apart.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high").select("bucket")
-    open_ = apart.join(mixed, "bucket", "left_semi")
-    rest = open_.alias("x").join(open_.alias("y"), F.expr("x.bucket = y.bucket and x.id < y.id and x.component_id != y.component_id and " + _plausible("x", "y")))
-    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    open_ = apart.join(mixed, "bucket", "left_semi").drop("bucket").distinct()
+    rest = _pairs_by_rare_shingles(open_, texts)
     more = scratch.save(_confirm(rest, texts), "more")
     components = connected_components(near.union(more), scratch)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from driftguard.llm import decontamination, language_id, mixing, near_duplicates, token_store
+from driftguard.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, repeated_passages, site_lines, token_store
 from driftguard.llm.scratch import Scratch
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -99,3 +99,30 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", F.col("leaks").isNull().alias("kept"), F.coalesce(F.size(F.array_distinct("leaks.item")), F.lit(0)).alias("n_items"),
         F.coalesce(F.array_max("leaks.agreeing"), F.lit(0)).alias("agreeing_words"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document repeat an earlier document, and a digest of the words left."""
+    left = repeated_passages.remove_repeated_passages(_table(spark, tables, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "deduplicated.n_words", "deduplicated.n_removed", F.sha2("deduplicated.text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality counts, probabilities and verdict for every document, by a model learned from ``labels``."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    model = quality.fit_quality_model(docs, _table(spark, tables, "labels"))
+    judged = docs.select("doc_id", quality.quality_of(model, "text").alias("judged"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return judged.select("doc_id", *(F.col(f"judged.{name}") for name in [*counts, "kept", "low_quality", "toxic"]))
+
+
+def page_main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    text = _table(spark, tables, "pages").select("page_id", "url", main_text.main_text_of("html").alias("text"))
+    return text.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def pages_without_site_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page's text without the lines that its site repeats, and how many lines went."""
+    pages = site_lines.drop_site_lines(_table(spark, tables, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.size("site_text.lines").alias("n_lines"), "site_text.n_removed", F.array_join("site_text.lines", "\n").alias("text"))

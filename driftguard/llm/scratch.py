@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ class Scratch:
         path = f"{self.path}/{name}"
         df.write.parquet(path)
         self._made.add(name)
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()  # Spark deletes shuffle files once the plans that used them are collected
         return self.spark.read.schema(df.schema).parquet(path)
 
     def remove(self, *names: str) -> None:
