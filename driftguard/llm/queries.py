@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from driftguard.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, repeated_passages, site_lines, token_store
+from driftguard.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, repeated_passages, site_lines, suffix_tree, token_store
 from driftguard.llm.scratch import Scratch
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -126,3 +126,13 @@ def pages_without_site_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every page's text without the lines that its site repeats, and how many lines went."""
     pages = site_lines.drop_site_lines(_table(spark, tables, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", F.size("site_text.lines").alias("n_lines"), "site_text.n_removed", F.array_join("site_text.lines", "\n").alias("text"))
+
+
+def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """The probability of every document by a suffix tree and by single words, both learned from the four fifths of
+    the documents that aren't held out."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text", (_fold(F.col("doc_id"), 5) == 1).alias("held_out"))
+    scratch = Scratch(spark, "suffix-tree")
+    tree, counts = suffix_tree.fit_suffix_tree(docs.where(~F.col("held_out")), scratch)
+    scored = suffix_tree.score_documents(docs, tree, counts, scratch)
+    return scored.select("doc_id", "held_out", "scored.n_tokens", "scored.n_known", F.lit(tree.n_tokens).cast("bigint").alias("train_tokens"), "scored.base_score", "scored.score")
