@@ -29,6 +29,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 32, 5
 COORDINATES = BANDS * BAND_ROWS
+# How often each bucket is compared with one of its sets before all that is still apart is compared.
+STAR_TURNS = 2
 # Of the 128 sketch bits that two documents compare first, those at the least similarity differ in 16 on average
 # with a deviation of 3.7; more than 40 differ once in 10^9 times.
 MOST_BITS_APART = 40
@@ -172,6 +174,13 @@ def _plausible(a: str, b: str) -> str:
     )
 
 
+def _first_of_mixed_buckets(entries: DataFrame, turn: int) -> DataFrame:
+    """For each bucket with sets of several components, the one that comes first in the random order of a turn."""
+    ranked = F.struct(F.xxhash64(F.lit(turn), "id").alias("rank"), "id", "n", "bits1", "bits2", "component_id")
+    first = entries.groupBy("bucket").agg(F.min(ranked).alias("first"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    return first.where("low < high").select("bucket", "first")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents that are linked by near-duplicate pairs, directly or through others.
 
@@ -182,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``component_id``.
 
     Exact copies merge first, by a 128-bit hash of their sets. Within a band's bucket each set is then compared
-    only with the bucket's first set, which joins most of a group of near copies. What is still apart afterwards and
+    only with one set of the bucket, and once more with another, which joins most of a group of near copies. What is still apart afterwards and
     shares a bucket is compared wherever two sets have rare shingles in common, as similar sets must, so no link
     that could join two groups is left out.
     """
@@ -194,22 +203,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     usable = signatures.where("n_shingles > 0 and id is not null")
     sets = usable.groupBy("key1", "key2").agg(F.min("id").alias("id"), F.any_value("n_shingles").alias("n"), *(F.any_value(x).alias(x) for x in ("bits1", "bits2", "bands")))
-    entries = sets.select("id", "n", "bits1", "bits2", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id").alias("rank"), "id", "n", "bits1", "bits2")).alias("first"), F.count("*").alias("size")).where("size > 1")
-    buckets = scratch.save(entries.join(shared.select("bucket", "first"), "bucket"), "buckets")
-    stars = buckets.alias("x").where("x.id != first.id and " + _plausible("x", "first")).select(F.col("first.id").alias("a"), F.col("x.id").alias("b")).distinct()
-    texts = scratch.save(source.join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "text"]), "texts")
-    near = scratch.save(_confirm(stars, texts), "near")
-
-    grouped = connected_components(near, scratch, "stars")
-    apart = scratch.save(
-        buckets.drop("first").join(grouped, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")),
-        "apart",
-    )
-    mixed = apart.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high").select("bucket")
-    open_ = apart.join(mixed, "bucket", "left_semi").drop("bucket").distinct()
-    rest = _pairs_by_rare_shingles(open_, texts)
-    more = scratch.save(_confirm(rest, texts), "more")
+    entries = sets.select("id", "n", "bits1", "bits2", F.explode("bands").alias("bucket"), F.col("id").alias("component_id"))
+    texts = near = None
+    for turn in range(STAR_TURNS):
+        with_first = scratch.save(entries.join(_first_of_mixed_buckets(entries, turn), "bucket"), f"buckets-{turn}")
+        stars = with_first.alias("x").where("x.component_id != first.component_id and " + _plausible("x", "first"))
+        if texts is None:
+            texts = scratch.save(source.join(with_first.select("id").distinct(), "id", "left_semi").dropDuplicates(["id", "text"]), "texts")
+        found = scratch.save(_confirm(stars.select(F.col("first.id").alias("a"), F.col("x.id").alias("b")).distinct(), texts), f"near-{turn}")
+        near = found if near is None else near.union(found)
+        components = connected_components(near, scratch, f"stars-{turn}")
+        entries = with_first.drop("first", "component_id").join(components, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+
+    entries = scratch.save(entries, "apart")
+    open_ = entries.join(_first_of_mixed_buckets(entries, 0).select("bucket"), "bucket", "left_semi").drop("bucket").distinct()
+    more = scratch.save(_confirm(_pairs_by_rare_shingles(open_, texts), texts), "more")
     components = connected_components(near.union(more), scratch)
 
     copies = sets.select("key1", "key2", "id").join(components, "id", "left").select("key1", "key2", F.coalesce("component_id", "id").alias("group"))
