@@ -27,7 +27,7 @@ def page_lines(html: Column) -> Column:
     for reference, character in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
         text = F.replace(text, F.lit(reference), F.lit(character))
     lines = F.split(F.regexp_replace(text, r"[^\S\n]+", " "), r" ?\n\s*")
-    return F.coalesce(F.array_remove(F.transform(lines, F.trim), ""), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.transform(lines, lambda line: F.trim(line)), ""), F.array().cast("array<string>"))
 
 
 def drop_site_lines(pages: DataFrame, url_col: str = "url", html_col: str = "html", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
