@@ -52,6 +52,14 @@ def month_starts(start, end) -> list[dt.date]:
     return months
 
 
+def run_months(start, end) -> list[dt.date]:
+    """Months that a run from ``start`` to ``end`` loads: that of ``start``, of one month later, and so on while that
+    time is before ``end``. A run from 15 January to 10 February loads January alone."""
+    lo, hi = parse_ts(start), parse_ts(end)
+    months = month_starts(start, end)
+    return months if len(months) < 2 or (hi.day, hi.time()) > (lo.day, lo.time()) or hi == parse_ts(hi.date().replace(day=1)) else months[:-1]
+
+
 def second_text(c: str | Column) -> Column:
     """A zone-less timestamp as 'YYYY-MM-DD HH:MM:SS' (fractions dropped), independent of the session time zone."""
     col = F.col(c) if isinstance(c, str) else c

@@ -21,9 +21,19 @@ def stored_bytes(df: DataFrame) -> int | None:
     return fs.total_size(df.sparkSession, files)
 
 
+def _reads_files_only(df: DataFrame) -> bool:
+    """Whether a frame only filters and projects the rows of one file source."""
+    node = df._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.children().apply(0)
+    return node.children().size() == 0 and "Relation" in node.nodeName()
+
+
 def is_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """True when the files behind ``df`` total at most ``max_bytes``; a frame derived from anything but
-    files (sizes unknown) is never assumed small."""
+    """True when ``df`` reads its rows straight from files that total at most ``max_bytes``. Joins, generated rows
+    and anything else that can make more rows than the files hold are never assumed small."""
+    if not _reads_files_only(df):
+        return False
     size = stored_bytes(df)
     return size is not None and size <= max_bytes
 

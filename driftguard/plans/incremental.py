@@ -8,6 +8,8 @@ that fall outside the interval; all other partitions stay as stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,7 +185,6 @@ def time_interval_replace_staging(
     # Pickup time is part of the trip key, so staging the interval alone equals staging everything and
     # keeping the interval.
     fresh = stage(landed, lookup, *interval)
-    replace_staging_interval(wh, fresh, *interval)
     return replace_staging_interval(wh, fresh, *interval).select(*STAGING_NAMES)
 
 
@@ -203,15 +204,17 @@ def time_interval_replace_report(
     landed, lookup = t.trips_landed, t.payment_lookup
     wh.replace(counts_report(landed.where(F.col("extracted_at") < _ts(cutoff)), lookup, start, end), REPORT_ASSET, REPORT_PARTITION)
     fresh = counts_report(landed, lookup, *interval)
-    replace_report_interval(wh, fresh, *interval)
     return replace_report_interval(wh, fresh, *interval).select(*REPORT_KEY, "trip_count", "total_amount")
 
 
 def backfill_months(
-    spark: SparkSession, landed: DataFrame, lookup: DataFrame, start, end, warehouse: Warehouse
+    spark: SparkSession, landed: DataFrame, lookup: DataFrame, start, end, warehouse: Warehouse, run: str | None = None
 ) -> DataFrame:
-    """Replace the report's dates month by month, in order, recording each finished month; a restart
-    continues after the last recorded month and a repeated month changes nothing."""
+    """Replace the report's dates from ``start`` to ``end`` month by month, in order.
+
+    Finished months are recorded under the name of the ``run``, so that a restart under the same name goes on after
+    the last of them. Another run, or one without a name, does all its months."""
+    run = run or uuid.uuid4().hex
     if not warehouse.exists(REPORT_ASSET):
         empty = spark.createDataFrame(
             [], "pickup_date date, taxi_type string, payment_type_name string, trip_count bigint, total_amount double"
@@ -221,22 +224,22 @@ def backfill_months(
     done = warehouse.done_steps(REPORT_ASSET)
     months = month_starts(start, end)
     for i, month in enumerate(months):
-        if f"backfill-{month.isoformat()}" in done:
+        if f"backfill-{run}-{month.isoformat()}" in done:
             continue
         month_end = months[i + 1] if i + 1 < len(months) else parse_ts(end).date()
-        fresh = counts_report(landed, lookup, month, month_end)
-        replace_report_interval(warehouse, fresh, month, month_end)
-        warehouse.mark_done(REPORT_ASSET, f"backfill-{month.isoformat()}")
+        first = max(month, parse_ts(start).date())
+        fresh = counts_report(landed, lookup, first, month_end)
+        replace_report_interval(warehouse, fresh, first, month_end)
+        warehouse.mark_done(REPORT_ASSET, f"backfill-{run}-{month.isoformat()}")
     return warehouse.read(REPORT_ASSET)
 
 
 def backfill_months_iteratively(
     spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Backfill the report one month at a time (then run the backfill again, which changes nothing)."""
+    """Backfill the report one month at a time."""
     t = inputs(spark, tables_dir)
     wh = store(spark, warehouse, "backfill")
-    backfill_months(spark, t.trips_landed, t.payment_lookup, start, end, wh)
     return backfill_months(spark, t.trips_landed, t.payment_lookup, start, end, wh).select(
         *REPORT_KEY, "trip_count", "total_amount"
     )

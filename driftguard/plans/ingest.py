@@ -223,6 +223,12 @@ def run_time_counts(landed: DataFrame, run_time) -> DataFrame:
     )
 
 
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table's path is a file, or a folder with data files or partitions in it."""
+    files = [f.rsplit("/", 1)[1] for f in fs.list_files(spark, path)]
+    return any(not name.startswith(("_", ".")) for name in [*files, *fs.list_dirs(spark, path)])
+
+
 def seed_if_empty(
     spark: SparkSession,
     tables_dir: str,
@@ -236,7 +242,7 @@ def seed_if_empty(
     only when it is missing or empty. Returns one row: loaded, rows_before, rows_after."""
     path = target or inputs(spark, tables_dir).path("trips_landed")
     present = fs.exists(spark, path)
-    rows_before = spark.read.parquet(path).count() if present else 0
+    rows_before = spark.read.parquet(path).count() if present and _has_data(spark, path) else 0
     loaded = False
     if rows_before == 0:
         source = table_source(spark, tables_dir)
@@ -325,9 +331,11 @@ def monthly_run_from_files(
         return observed_checks(df, [s for s in specs if s.asset == asset and s.check_name != "unique"])
 
     staging_rows_checked, staging_results = observed(staging_rows(staged_trips(batch, start, end), lookup), STAGING_ASSET)
-    staging = wh.replace(staging_rows_checked, STAGING_ASSET)
+    staging_candidate = wh.write_candidate(staging_rows_checked, STAGING_ASSET, "monthly")
+    staging = wh.read_candidate(staging_candidate)
     report_rows_checked, report_results = observed(daily_report(staging), REPORT_ASSET)
-    report = wh.replace(report_rows_checked, REPORT_ASSET)
+    report_candidate = wh.write_candidate(report_rows_checked, REPORT_ASSET, "monthly")
+    report = wh.read_candidate(report_candidate)
     require_rows(staging_results() + report_results(), "monthly run")
     # The remaining declared checks: the landed batch, the lookup, and any uniqueness check.
     rest = [
@@ -337,5 +345,7 @@ def monthly_run_from_files(
         run_checks({LANDED_ASSET: batch, LOOKUP_ASSET: lookup, STAGING_ASSET: staging, REPORT_ASSET: report}, rest),
         "monthly run",
     )
-    wh.replace(top_revenue_day(daily_gross_revenue(staging)), "reports.top_revenue_day")
-    return report
+    wh.publish(staging_candidate, STAGING_ASSET)
+    wh.publish(report_candidate, REPORT_ASSET)
+    wh.replace(top_revenue_day(daily_gross_revenue(wh.read(STAGING_ASSET))), "reports.top_revenue_day")
+    return wh.read(REPORT_ASSET)

@@ -3,11 +3,11 @@ ad-hoc SQL over the stage tables."""
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftguard.functions.timefns import parse_ts
 from driftguard.operators.reports import daily_report
 from driftguard.plans.common import inputs, store
 from driftguard.plans.staging import DEFAULT_END, DEFAULT_START, name_payments, staged_trips, staging_rows
@@ -24,7 +24,7 @@ def daily_counts_view_sql(landed_path: str, lookup_path: str, start=DEFAULT_STAR
     return f"""
 WITH candidates AS (
   SELECT * FROM parquet.`{landed_path}`
-  WHERE pickup_datetime >= TIMESTAMP_NTZ '{start} 00:00:00' AND pickup_datetime < TIMESTAMP_NTZ '{end} 00:00:00'
+  WHERE pickup_datetime >= TIMESTAMP_NTZ '{parse_ts(start)}' AND pickup_datetime < TIMESTAMP_NTZ '{parse_ts(end)}'
     AND vendor_id IS NOT NULL
 ), newest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS version_rank FROM candidates)
@@ -79,8 +79,8 @@ GROUP BY 1, 2, 3
 def export_csv_snapshot(df: DataFrame, path: str, order_by: list[str]) -> None:
     """Write ``df`` sorted by ``order_by`` as ONE headed CSV file (NULL as an empty field). Meant for
     report-sized outputs: the final file is written by a single task."""
-    sorted_df = df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-    sorted_df.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    sorted_df = df.coalesce(1).sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order_by])
+    sorted_df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
@@ -134,27 +134,26 @@ SELECT CAST(row_number() OVER (ORDER BY pickup_date, taxi_type, payment_type_nam
 FROM report
 """
 
-# Statements that change data or session state; ad-hoc SQL may not contain them.
-_WRITE_WORDS = (
-    "INSERT", "UPDATE", "DELETE", "MERGE", "CREATE", "DROP", "ALTER", "TRUNCATE", "REFRESH", "CACHE",
-    "UNCACHE", "SET", "RESET", "ADD", "LOAD", "MSCK", "ANALYZE", "USE", "GRANT", "REVOKE", "REPAIR",
-)
-_STRINGS = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`")
-_COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.S)
-
-
 class NotReadOnly(ValueError):
     """Ad-hoc SQL that is not a single read-only query."""
 
 
-def check_read_only(sql: str) -> None:
-    text = _STRINGS.sub("''", _COMMENTS.sub(" ", sql)).strip().rstrip(";").strip()
-    if ";" in text:
-        raise NotReadOnly("only one statement is allowed")
-    words = set(re.findall(r"[A-Za-z_]+", text.upper()))
-    first = text.split(None, 1)[0].upper() if text else ""
-    if first not in ("SELECT", "WITH", "VALUES", "TABLE", "FROM", "(") or words & set(_WRITE_WORDS):
-        raise NotReadOnly("ad-hoc SQL must be a read-only query")
+def check_read_only(spark: SparkSession, sql: str) -> None:
+    """Refuse SQL that Spark's own parser doesn't read as one query without commands, inserts or folder writes."""
+    try:
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+    except PySparkException as error:
+        raise NotReadOnly("ad-hoc SQL must be one valid query") from error
+    logical = "org.apache.spark.sql.catalyst.plans.logical."
+    jvm = spark.sparkContext._jvm
+    writes = [jvm.java.lang.Class.forName(logical + name) for name in ("Command", "ParsedStatement")]
+    nodes = [plan]
+    while nodes:
+        node = nodes.pop()
+        if any(kind.isInstance(node) for kind in writes) or "Insert" in node.nodeName():
+            raise NotReadOnly("ad-hoc SQL must be a read-only query")
+        children = node.children()
+        nodes.extend(children.apply(k) for k in range(children.size()))
 
 
 # An analyst's question over the stage tables: trips and revenue by kind and payment name.
@@ -176,7 +175,7 @@ def adhoc_readonly_query(
 ) -> DataFrame:
     """Run read-only SQL over the stage tables: trips_landed, payment_lookup, staging_trips and
     trips_report (the last two built lazily for the window) in an isolated session."""
-    check_read_only(sql)
+    check_read_only(spark, sql)
     t = inputs(spark, tables_dir)
     session = spark.newSession()
     landed = session.read.parquet(t.path("trips_landed"))

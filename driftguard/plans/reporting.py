@@ -50,19 +50,21 @@ def build_staging(
     spark: SparkSession, landed: DataFrame, lookup: DataFrame, start, end, warehouse: Warehouse
 ) -> DataFrame:
     """Replace the staging table with the window's staged trips; its required columns are checked while
-    the table is written (an observation of the write, no second pass)."""
+    the rows are written (an observation of the write, no second pass), and only rows that pass are published."""
     rows, results = observed_checks(staging_rows(staged_trips(landed, start, end), lookup), not_null_specs(STAGING_ASSET, STAGING_REQUIRED))
-    staged = warehouse.replace(rows, STAGING_ASSET)
+    candidate = warehouse.write_candidate(rows, STAGING_ASSET, "build")
     require_rows(results(), STAGING_ASSET)
-    return staged
+    warehouse.publish(candidate, STAGING_ASSET)
+    return warehouse.read(STAGING_ASSET)
 
 
 def build_report(report: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the report table, checking its required columns during the write."""
     rows, results = observed_checks(report, not_null_specs(REPORT_ASSET, REPORT_REQUIRED))
-    stored = warehouse.replace(rows, REPORT_ASSET)
+    candidate = warehouse.write_candidate(rows, REPORT_ASSET, "build")
     require_rows(results(), REPORT_ASSET)
-    return stored
+    warehouse.publish(candidate, REPORT_ASSET)
+    return warehouse.read(REPORT_ASSET)
 
 
 def build_staging_trips(

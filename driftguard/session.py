@@ -51,9 +51,9 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 def scaled_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
     """Settings sized for a job reading ``input_bytes``: the initial shuffle partition count gives each
     partition about ``target_partition_bytes`` (adaptive execution coalesces smaller ones at run time),
-    file splits are the same size, and skewed partitions above a few times the target are split. The
-    count is capped at 200,000 because map-output bookkeeping grows with maps times reducers."""
-    partitions = max(200, min(200_000, -(-int(input_bytes) // target_partition_bytes)))
+    file splits are the same size, and skewed partitions above a few times the target are split. A larger
+    target gives fewer partitions to keep track of."""
+    partitions = max(200, -(-int(input_bytes) // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftguard.functions.timefns import month_starts
+from driftguard.functions.timefns import run_months
 from driftguard.schema import LANDED_COLUMNS, type_name
 from driftguard.sources import fs
 
@@ -41,7 +41,7 @@ class SourceFile:
 
 def manifest(kinds: Sequence[str], start, end) -> list[SourceFile]:
     """Files of a run: for each month from ``start``'s month while before ``end``, one file per kind."""
-    return [SourceFile(kind, m.strftime("%Y-%m")) for kind in kinds for m in month_starts(start, end)]
+    return [SourceFile(kind, m.strftime("%Y-%m")) for kind in kinds for m in run_months(start, end)]
 
 
 def snake_case(name: str) -> str:

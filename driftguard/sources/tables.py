@@ -5,31 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-# Input tables are read-only sources, so a session resolves each path once: reading Parquet infers the
-# schema from file footers, which costs a Spark job per read.
-_RESOLVED: dict[tuple[int, str, str], DataFrame] = {}
-
-
 class InputTables:
     """Reads ``{folder}/{name}.parquet``. The folder is always an argument; nothing is assumed about it.
 
-    Tables under the folder are treated as immutable inputs: each path is resolved once per session.
+    A job makes one of these and sees each table as it was when the job first read it; the next job sees rows
+    appended since.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        key = (id(self.spark), self.spark.sparkContext.applicationId, self.path(name))
-        df = _RESOLVED.get(key)
-        if df is None:
-            df = self.spark.read.parquet(self.path(name))
-            _RESOLVED[key] = df
-        return df
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.parquet(self.path(name))
+        return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -89,6 +89,5 @@ def test_partition_sizing_scales_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     middle = scaled_conf(10 * 2**40)
     assert int(middle["spark.sql.shuffle.partitions"]) == 10 * 2**40 // TARGET_PARTITION_BYTES
-    # Past 200,000 partitions the count is capped (map-output bookkeeping grows with maps x reducers).
-    assert large["spark.sql.shuffle.partitions"] == "200000"
+    assert large["spark.sql.shuffle.partitions"] == "409600"
     assert large["spark.sql.files.maxPartitionBytes"] == str(TARGET_PARTITION_BYTES)

@@ -35,13 +35,13 @@ def test_delete_insert_drops_every_matching_row(spark):
 
 def test_month_by_month_backfill_equals_full_rebuild(spark, tiny, warehouse):
     t = InputTables(spark, tiny)
-    backfilled = backfill_months(spark, t.trips_landed, t.payment_lookup, "2024-01-01", "2024-07-01", warehouse)
+    backfilled = backfill_months(spark, t.trips_landed, t.payment_lookup, "2024-01-01", "2024-07-01", warehouse, run="first")
     full = counts_report(t.trips_landed, t.payment_lookup, "2024-01-01", "2024-07-01").drop("__pickup_month")
     assert rows_of(backfilled) == rows_of(full)
     version = warehouse.current_version(REPORT_ASSET)
-    again = backfill_months(spark, t.trips_landed, t.payment_lookup, "2024-01-01", "2024-07-01", warehouse)
+    again = backfill_months(spark, t.trips_landed, t.payment_lookup, "2024-01-01", "2024-07-01", warehouse, run="first")
     assert rows_of(again) == rows_of(full)
-    # Every month is recorded as finished, so the repeated backfill writes nothing.
+    # Every month is recorded as finished, so repeating this run writes nothing.
     assert warehouse.current_version(REPORT_ASSET) == version
 
 

@@ -27,14 +27,14 @@ def test_view_reflects_later_appends(spark, tiny, tmp_path):
         "SET spark.sql.shuffle.partitions=1",
     ],
 )
-def test_writes_are_refused(sql):
+def test_writes_are_refused(spark, sql):
     with pytest.raises(NotReadOnly):
-        check_read_only(sql)
+        check_read_only(spark, sql)
 
 
-def test_reads_are_allowed():
-    check_read_only("-- comment\nSELECT 'drop table' AS s FROM trips_report WHERE taxi_type = :kind")
-    check_read_only("WITH x AS (SELECT 1 AS a) SELECT a FROM x")
+def test_reads_are_allowed(spark):
+    check_read_only(spark, "-- comment\nSELECT 'drop table' AS s FROM trips_report WHERE taxi_type = :kind")
+    check_read_only(spark, "WITH x AS (SELECT 1 AS a) SELECT a FROM x")
 
 
 def test_snapshot_round_trip_and_diff(spark, tiny, tmp_path):
