@@ -23,7 +23,7 @@ from driftguard.llm.words import batches_by_size
 
 STRIPE_BYTES = 64 << 20
 ROW_INDEX_STRIDE = 1000
-_WORDS_REMEMBERED = 400_000
+_WORDS_REMEMBERED = 1_200_000  # about 250 MB a Python worker
 _LONGEST_REMEMBERED = 64
 
 _BEFORE_WORD = re.compile(r"(?= \S)")
