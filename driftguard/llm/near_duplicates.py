@@ -38,6 +38,9 @@ MOST_BITS_APART = 40
 # The same for sketches of 2048 bits: 256 on average, a deviation of 15, and more than 335 once in 10^7 times.
 WIDE_BITS, MOST_WIDE_BITS_APART = 2048, 335
 
+# How many of its rarer shingles an entry of a set keeps, to tell whether a pair has met before.
+SHINGLES_BEFORE = 16
+
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -143,26 +146,30 @@ def _wide_bits(texts: pa.Array) -> pa.Array:
 def _pairs_by_rare_shingles(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """All pairs of different components that can be similar enough, among ``sets``.
 
-    Order the shingles of every set by how many sets have them, rarest first. Of two sets that are similar enough,
-    the smaller then has one of its first 1/7 (plus one) among the first 1/4 (plus one) of the larger. Those of near
-    copies that differ too much are mostly their own, so that few such copies meet, and those that do are compared
-    by long sketches before their texts are.
+    Order the shingles of every set by how many sets have them, rarest first. Where two sets that are similar enough
+    first have one in common, each must still have as many to come as the two share at least. Those of near copies
+    that differ too much are mostly their own, so that few such copies meet, and those that do are compared by long
+    sketches before their texts are. Each entry also knows the shingles just before it: a pair that has one of these
+    in common has met there already and isn't made again.
     """
     open_texts = texts.join(sets.select("id"), "id", "left_semi")
     shingles = open_texts.select("id", F.explode(_shingles("text")).alias("shingle")).distinct()
-    spread = shingles.groupBy("shingle").agg(F.count("*").alias("sets"))
-    ordered = shingles.join(spread, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("rare"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    ordered = shingles.join(shared, "shingle").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle")))["shingle"].alias("rare"))
     percent = MIN_SIMILARITY_PERCENT
     wide = open_texts.select("id", _wide_bits("text").alias("wide"))
     first = ordered.join(sets, "id").join(wide, "id").select(
         "id", "n", "component_id", "bits1", "bits2", *(F.coalesce(F.col("wide")[k], F.lit(0)).alias(f"wide{k}") for k in range(WIDE_BITS // 64)),
-        F.posexplode(F.expr(f"slice(rare, 1, n - int(ceil({percent} * n / 100)) + 1)")).alias("place", "entry"),
-    ).where("entry.sets > 1").withColumn("shingle", F.col("entry.shingle"))
-    smaller = first.where(f"place <= n - int(ceil({2 * percent} * n / {100 + percent}))")
+        "rare", F.posexplode(F.expr(f"slice(rare, 1, greatest(0, size(rare) - int(ceil({percent} * n / 100)) + 1))")).alias("place", "shingle"),
+    ).withColumn("to_come", F.expr("size(rare) - place")).withColumn(
+        "before", F.expr(f"slice(rare, greatest(place - {SHINGLES_BEFORE} + 1, 1), least(place, {SHINGLES_BEFORE}))")
+    ).drop("rare", "place")
+    smaller = first.where(f"to_come >= int(ceil({2 * percent} * n / {100 + percent}))")
     ahead = "(x.n < y.n or x.n = y.n and x.id < y.id) and x.component_id != y.component_id"
+    enough = f"{100 + percent} * least(x.to_come, y.to_come) >= {percent} * (x.n + y.n)"
     apart = " + ".join(f"bit_count(x.wide{k} ^ y.wide{k})" for k in range(WIDE_BITS // 64))
     alike = f"{_plausible('x', 'y')} and {apart} <= {MOST_WIDE_BITS_APART}"
-    pairs = smaller.alias("x").join(first.alias("y"), F.expr(f"x.shingle = y.shingle and {ahead} and {alike}"))
+    pairs = smaller.alias("x").join(first.alias("y"), F.expr(f"x.shingle = y.shingle and {ahead} and {enough} and {alike} and not arrays_overlap(x.before, y.before)"))
     return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 

@@ -67,6 +67,23 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts):
     assert group[40] == 29 and group[2] == 1
 
 
+def test_rare_shingles_bring_all_similar_pairs_together(spark):
+    rng, base = random.Random(8), _words(random.Random(7), 300)
+    rows = []
+    for k in range(60):  # made-up near copies, some similar enough and some not
+        copy = list(base[: rng.randint(240, 300)])
+        for _ in range(rng.randint(0, 12)):
+            copy[rng.randrange(len(copy))] = f"own{rng.randrange(40)}"
+        rows.append((k, " ".join(copy)))
+    texts = spark.createDataFrame(rows, "id bigint, text string")
+    sets = {k: {tuple(text.split()[i : i + 5]) for i in range(len(text.split()) - 4)} for k, text in rows}
+    table = spark.createDataFrame([(k, len(s), k, 0, 0) for k, s in sets.items()], "id bigint, n bigint, component_id bigint, bits1 bigint, bits2 bigint")
+    found = {frozenset(pair) for pair in near_duplicates._pairs_by_rare_shingles(table, texts).collect()}
+    similar = {frozenset((a, b)) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert 0 < len(similar) < 60 * 59 / 2
+    assert similar <= found
+
+
 def test_one_row_of_each_group_stays_with_its_columns(docs):
     stay = near_duplicates.drop_near_duplicates(docs)
     assert stay.columns == docs.columns
