@@ -19,15 +19,12 @@ from driftguard.functions.timefns import parse_ts
 from driftguard.operators.checks import (
     CheckSpec,
     declared_checks,
-    observed_checks,
     require,
-    require_rows,
-    run_checks,
     run_table_checks,
 )
-from driftguard.operators.reports import daily_gross_revenue, daily_report, top_revenue_day
+from driftguard.operators.reports import daily_gross_revenue, top_revenue_day
 from driftguard.plans.common import inputs, store
-from driftguard.plans.reporting import DAILY_REPORT_SELECT
+from driftguard.plans.reporting import DAILY_REPORT_SELECT, replace_staging_and_report
 from driftguard.plans.staging import DEFAULT_END, DEFAULT_START, staged_trips, staging_rows
 from driftguard.schema import LANDED_ASSET, LOOKUP_ASSET, REPORT_ASSET, STAGING_ASSET
 from driftguard.sources import fs
@@ -324,28 +321,7 @@ def monthly_run_from_files(
     ingest_files(table_source(spark, tables_dir), wh, manifest(kinds, start, end), run_time)
     lookup = load_lookup(t.payment_lookup, wh)
     batch = wh.read(LANDED_TABLE).where(F.col("extracted_at") == F.lit(parse_ts(run_time)).cast("timestamp_ntz"))
-    specs = declared_checks(t.column_checks)
-
-    def observed(df, asset):
-        # Row checks of the tables built here are evaluated while they are written.
-        return observed_checks(df, [s for s in specs if s.asset == asset and s.check_name != "unique"])
-
-    staging_rows_checked, staging_results = observed(staging_rows(staged_trips(batch, start, end), lookup), STAGING_ASSET)
-    staging_candidate = wh.write_candidate(staging_rows_checked, STAGING_ASSET, "monthly")
-    staging = wh.read_candidate(staging_candidate)
-    report_rows_checked, report_results = observed(daily_report(staging), REPORT_ASSET)
-    report_candidate = wh.write_candidate(report_rows_checked, REPORT_ASSET, "monthly")
-    report = wh.read_candidate(report_candidate)
-    require_rows(staging_results() + report_results(), "monthly run")
-    # The remaining declared checks: the landed batch, the lookup, and any uniqueness check.
-    rest = [
-        s for s in specs if s.asset in (LANDED_ASSET, LOOKUP_ASSET) or s.check_name == "unique"
-    ]
-    require(
-        run_checks({LANDED_ASSET: batch, LOOKUP_ASSET: lookup, STAGING_ASSET: staging, REPORT_ASSET: report}, rest),
-        "monthly run",
-    )
-    wh.publish(staging_candidate, STAGING_ASSET)
-    wh.publish(report_candidate, REPORT_ASSET)
+    staging = staging_rows(staged_trips(batch, start, end), lookup)
+    replace_staging_and_report(staging, declared_checks(t.column_checks), wh, "monthly", {LANDED_ASSET: batch, LOOKUP_ASSET: lookup})
     wh.replace(top_revenue_day(daily_gross_revenue(wh.read(STAGING_ASSET))), "reports.top_revenue_day")
     return wh.read(REPORT_ASSET)

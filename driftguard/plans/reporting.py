@@ -7,12 +7,22 @@ return the stored table read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftguard.functions.money import cents_sum
 from driftguard.functions.timefns import month_start, parse_ts
-from driftguard.operators.checks import not_null_specs, observed_checks, require_rows
+from driftguard.operators.checks import (
+    CheckSpec,
+    declared_checks,
+    not_null_specs,
+    observed_checks,
+    require,
+    require_rows,
+    run_checks,
+)
 from driftguard.operators.lookup import lookup_match_flag
 from driftguard.operators.reports import daily_gross_revenue as daily_gross_revenue_of
 from driftguard.operators.reports import daily_report, monthly_report, top_revenue_day, top_revenue_day_per
@@ -67,6 +77,33 @@ def build_report(report: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.read(REPORT_ASSET)
 
 
+def replace_staging_and_report(
+    staging: DataFrame, specs: Sequence[CheckSpec], warehouse: Warehouse, job: str, others: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Replace the staging table and, from it, the daily report, if both pass their checks; returns the report.
+
+    Both are written as candidates, and row checks are evaluated during these writes. Uniqueness checks, and the
+    checks of ``others`` (tables by asset name), run afterwards. A failed blocking check leaves both tables as they
+    were.
+    """
+
+    def candidate(df: DataFrame, asset: str):
+        rows, results = observed_checks(df, [s for s in specs if s.asset == asset and s.check_name != "unique"])
+        written = warehouse.write_candidate(rows, asset, job)
+        require_rows(results(), f"{job}: {asset}")
+        return written, warehouse.read_candidate(written)
+
+    staging_candidate, staged = candidate(staging, STAGING_ASSET)
+    report_candidate, report = candidate(daily_report(staged), REPORT_ASSET)
+    others = others or {}
+    rest = [s for s in specs if s.asset in others or s.check_name == "unique" and s.asset in (STAGING_ASSET, REPORT_ASSET)]
+    if rest:
+        require(run_checks({**others, STAGING_ASSET: staged, REPORT_ASSET: report}, rest), job)
+    warehouse.publish(staging_candidate, STAGING_ASSET)
+    warehouse.publish(report_candidate, REPORT_ASSET)
+    return warehouse.read(REPORT_ASSET)
+
+
 def build_staging_trips(
     spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -314,12 +351,13 @@ def rebuild_window(
     end="2024-04-01",
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Recompute staging and the daily report for one window from the landed trips (no re-ingest) and
-    check both tables. The landed table is only read."""
+    """Recompute staging and the daily report for one window from the landed trips (no re-ingest). Both are
+    published only if their required columns and all their declared checks pass. The landed table is only read."""
     t = inputs(spark, tables_dir)
     wh = store(spark, warehouse, "rebuild")
-    staged = build_staging(spark, t.trips_landed, t.payment_lookup, start, end, wh)
-    return build_report(daily_report(staged), wh)
+    required = not_null_specs(STAGING_ASSET, STAGING_REQUIRED) + not_null_specs(REPORT_ASSET, REPORT_REQUIRED)
+    staging = staging_rows(staged_trips(t.trips_landed, start, end), t.payment_lookup)
+    return replace_staging_and_report(staging, required + declared_checks(t.column_checks), wh, "rebuild")
 
 
 REBUILD_WINDOW_SQL = STAGED_TRIPS_CTE.replace("2024-01-01 00:00:00", "2024-03-01 00:00:00").replace(

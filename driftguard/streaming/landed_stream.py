@@ -110,12 +110,20 @@ def maintain_from_landing(
     run_until_caught_up(stream, state.apply, f"{warehouse.root}/_streams/{name}", f"driftguard_{name}")
 
 
+def _derived_table(spark: SparkSession, lookup: DataFrame, warehouse: Warehouse, asset: str) -> DataFrame:
+    """A table that the stream keeps; empty as long as no row in the window has arrived."""
+    if warehouse.exists(asset):
+        return warehouse.read(asset)
+    staging = staging_rows(spark.createDataFrame([], struct(LANDED_COLUMNS)), lookup)
+    return daily_report(staging) if asset == REPORT_ASSET else staging
+
+
 def stream_landed_to_report(
     spark: SparkSession, landing_dir: str, lookup: DataFrame, warehouse: Warehouse, start=DEFAULT_START, end=DEFAULT_END
 ) -> DataFrame:
     """Keep the daily report current from the landed-load stream; returns the report after catching up."""
     maintain_from_landing(spark, landing_dir, lookup, warehouse, False, True, start, end, name="report")
-    return warehouse.read(REPORT_ASSET).select(
+    return _derived_table(spark, lookup, warehouse, REPORT_ASSET).select(
         "pickup_date", "taxi_type", "payment_type_name", "trip_count", "total_passengers", "total_fare_amount", "total_amount"
     )
 
@@ -125,4 +133,4 @@ def stream_staging_upsert(
 ) -> DataFrame:
     """Keep the staging table current from the landed-load stream; returns staging after catching up."""
     maintain_from_landing(spark, landing_dir, lookup, warehouse, True, False, start, end, name="staging")
-    return warehouse.read(STAGING_ASSET)
+    return _derived_table(spark, lookup, warehouse, STAGING_ASSET)

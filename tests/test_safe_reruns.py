@@ -15,7 +15,7 @@ from driftguard.plans import publishing, reporting
 from driftguard.plans.incremental import backfill_months
 from driftguard.plans.ingest import seed_if_empty
 from driftguard.plans.repair import BatchBlocked, restore_baseline
-from driftguard.schema import STAGING_ASSET
+from driftguard.schema import REPORT_ASSET, STAGING_ASSET
 
 
 @pytest.fixture()
@@ -103,3 +103,19 @@ def test_small_faults(spark, tiny, tmp_path):
 def test_hidden_writes_are_refused(spark, sql):
     with pytest.raises(publishing.NotReadOnly):
         publishing.check_read_only(spark, sql)
+
+
+def test_a_rebuild_that_fails_a_declared_check_publishes_nothing(spark, own_tables, tmp_path, warehouse):
+    report = sorted(map(tuple, reporting.rebuild_window(spark, own_tables, warehouse=warehouse).collect()))
+    staged = warehouse.read(STAGING_ASSET).count()
+    assert report and staged
+    checks = spark.read.parquet(f"{own_tables}/column_checks.parquet")
+    # Made up for the test: no payment name is accepted any more.
+    strict = {"check_id": 999, "asset": REPORT_ASSET, "column_name": "payment_type_name", "check_name": "accepted_values", "blocking": True, "accepted_values": ["none"]}
+    row = spark.createDataFrame([tuple(strict.get(name) for name in checks.columns)], checks.schema)
+    checks.unionByName(row).coalesce(1).write.parquet(str(tmp_path / "checks"))
+    shutil.copyfile(next((tmp_path / "checks").glob("*.parquet")), f"{own_tables}/column_checks.parquet")
+    with pytest.raises(CheckFailed, match="999"):
+        reporting.rebuild_window(spark, own_tables, "2024-01-01", "2024-02-01", warehouse)
+    assert sorted(map(tuple, warehouse.read(REPORT_ASSET).select("*").collect())) == report
+    assert warehouse.read(STAGING_ASSET).count() == staged
