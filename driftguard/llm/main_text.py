@@ -4,7 +4,10 @@ Every block of text hangs on a path of tags from the root of the page. Articles
 paths; menus and notices put short ones on others. For each path, and for each part of it from the root, the page's
 text length and punctuation are summed and divided by the number of blocks. A path's score is the mean of these
 ratios over its parts, which lifts the short headings and list items of an article to the level of what surrounds
-them. Paths that score well below the page's best go.
+them. A very long block counts as a long one, so that it doesn't make the rest look poor.
+
+Paths that score well below the page's best go, unless they lie in the article: the element around the path with most
+text. There, tables, lists and notes stay however short and nested their blocks are, and only links are judged by score.
 
 Elements that say what they are (menus, forms, adverts, reader comments and so on) never take part.
 """
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 
 # A path stays if its score is at least this part of the best.
 MIN_SCORE = 0.15
+# What a block counts for at most in its paths' ratios.
+LONG_BLOCK = 1000
 # Characters that one mark of punctuation counts for.
 PUNCTUATION_WEIGHT = 10
 
@@ -53,13 +58,17 @@ class _Blocks(HTMLParser):
         self.path: list[tuple[str, bool]] = []  # tag or label, and whether it or anything above is not content
         self.tags: list[str] = []
         self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.linked: list[bool] = []  # for each block, whether most of it is links
         self.text: list[str] = []
+        self.link_size = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        self.text.clear()
         if text and not (self.path and self.path[-1][1]):
             self.blocks.append((tuple(label for label, _ in self.path if label), text))
+            self.linked.append(2 * self.link_size > len(text))
+        self.text.clear()
+        self.link_size = 0
 
     def _close(self, index: int) -> None:
         if any(tag not in INLINE for tag in self.tags[index:]) or self.path[-1][1]:
@@ -92,19 +101,39 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
+        if "a" in self.tags:
+            self.link_size += len(data.strip())
+
+
+def _size(text: str) -> int:
+    return min(LONG_BLOCK, len(text) + PUNCTUATION_WEIGHT * len(_PUNCTUATION.findall(text)))
 
 
 def _scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
     weight, count = defaultdict(int), defaultdict(int)
     parts = {path: [path[:k] for k in range(1, len(path) + 1) if path[k - 1] not in ("html", "body")] or [()] for path, _ in blocks}
     for path, text in blocks:
-        size = len(text) + PUNCTUATION_WEIGHT * len(_PUNCTUATION.findall(text))
+        size = _size(text)
         for part in parts[path]:
             weight[part] += size
             count[part] += 1
     return {path: sum(weight[part] / count[part] for part in own) / len(own) for path, own in parts.items()}
 
 
+def _in_article(blocks: list[tuple[tuple[str, ...], str]]) -> list[bool]:
+    """Which blocks lie in the element around the path with most text. If that is the whole body, the article reaches
+    from the first block of the path to the last."""
+    sizes = defaultdict(int)
+    for path, text in blocks:
+        sizes[path] += _size(text)
+    main = max(sizes, key=sizes.get, default=())
+    around = main[:-1]
+    if any(tag not in ("html", "body") for tag in around):
+        return [path[: len(around)] == around for path, _ in blocks]
+    places = [place for place, (path, _) in enumerate(blocks) if path == main]
+    return [places[0] <= place <= places[-1] for place in range(len(blocks))]
+
+
 def main_text(html: str) -> str:
     """The main text of one page: its blocks in page order, joined by one space, with single spaces inside. Markup
     that is not closed, nested wrongly or absent is read as browsers do; an empty page has an empty text."""
@@ -114,7 +143,8 @@ def main_text(html: str) -> str:
     page._end_block()
     scores = _scores(page.blocks)
     least = MIN_SCORE * max(scores.values(), default=0)
-    return " ".join(text for path, text in page.blocks if scores[path] >= least)
+    inside = _in_article(page.blocks)
+    return " ".join(text for (path, text), own, linked in zip(page.blocks, inside, page.linked) if scores[path] >= least or own and not linked)
 
 
 def main_text_of(html: Column | str) -> Column:

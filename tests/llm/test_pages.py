@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from driftguard.llm.main_text import main_text, main_text_of
 from driftguard.llm.site_lines import drop_site_lines
 
@@ -19,6 +23,18 @@ def test_article_without_what_surrounds_it(spark):
     assert [r.t for r in rows] == ["", "x"]
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=post>{}</div>", "{}"])
+def test_short_and_very_long_parts_of_an_article_stay(around):
+    paragraphs = [f"{STORY} " * 7 + f"Part {k}." for k in range(10)]
+    table = "<table>" + "<tr><td>cell<td>12<td>7<td>x<td>y" * 5 + "</table>"
+    for part in (table, "<ul>" + "<li>item" * 50 + "</ul>", f"<pre>{'word ' * 2400}</pre>"):
+        body = "<h1>Rain</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs[:5]) + part + "".join(f"<p>{p}</p>" for p in paragraphs[5:])
+        page = f"<html><body><div><ul>{'<li><a href=/>Home</a>' * 9}</ul></div>{around.format(body)}<div>Prev</div></body></html>"
+        own = " ".join(re.sub("<[^>]*>", " ", part).split())
+        heading = [] if around == "{}" else ["Rain"]  # on the bare body, the article begins with its first paragraph
+        assert main_text(page) == " ".join([*heading, *paragraphs[:5], own, *paragraphs[5:]])
+
+
 def test_lines_of_a_site_go_and_others_stay(spark):
     rows = [(f"http://A.example/{i}", f"<p>Menu</p><p>own {i}<br>Menu</p>" + "<i>rare</i>" * (i < 2)) for i in range(10)]
     odd = [("http://b.example/", "<p>Menu</p>"), (None, "<p>Menu</p>"), ("not a url", "x"), ("http://a.example/", None)]
