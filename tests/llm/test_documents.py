@@ -207,6 +207,23 @@ def test_mixture_meets_its_margins(spark):
     assert mixing.fit_mixture(docs.limit(0), {"source": {"big": 1.0}}, F.lit(1)).rate(docs.drop("mixing")).where("mixing.rate > 0").count() == 0
 
 
+@pytest.mark.parametrize("small_cells", [mixing.SMALL_CELLS, 0])
+def test_each_of_many_sources_has_its_own_target(spark, monkeypatch, small_cells):
+    monkeypatch.setattr(mixing, "SMALL_CELLS", small_cells)
+    docs = spark.range(4400).selectExpr("id", "if(id < 4000, string(id % 2000), if(id < 4200, 'large', null)) as source", "if(id % 3 = 0, 'aa', 'bb') as lang")
+    targets = {name: mixing.tempered_shares(docs, name, F.lit(10)) for name in ("source", "lang")}
+    assert math.isclose(targets["source"].agg(F.sum("share")).first()[0], 1)
+    rated = mixing.fit_mixture(docs, targets, F.lit(10), keep_share=0.6).rate(docs)
+    rates = {(r.source, r.lang): r.mixing.rate for r in rated.collect()}
+    sources = Counter(r.source for r in docs.collect())
+    used = Counter()
+    for row in rated.collect():
+        used[row.source] += row.mixing.rate
+    for source, size in sources.items():  # the sources' uses are to each other as their tempered sizes
+        assert math.isclose(used[source] / used["7"], (size / 2) ** 0.7, rel_tol=1e-4)
+    assert len(rates) > 2002 and math.isclose(sum(min(1, r.mixing.rate) for r in rated.collect()), 0.6 * 4400, rel_tol=1e-4)
+
+
 def test_token_table_round_trip(spark, docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
