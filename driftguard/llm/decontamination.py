@@ -1,9 +1,9 @@
 """Training documents that contain benchmark items, found with spaced seeds.
 
-A seed is a run of ten words of which a fixed mask ignores some, so that two texts share seeds even where single
+A seed is a short run of words of which a fixed mask ignores some, so that two texts share seeds even where single
 words were replaced. Seeds that a document shares with a benchmark item tell how the two texts lie on each other;
 the words around the seed are then compared place by place, and the document counts as leaked when enough of them
-agree. Everything runs as DataFrame operations.
+agree. An item of a few words has to occur word for word. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from driftguard.llm.scratch import Scratch
 
-# Which of ten consecutive words make a seed. Four are ignored in each mask, not the same ones.
-SEED_MASKS = ("1101100101", "1011011010")
-SEED_WORDS = 10
+# Which of consecutive words make a seed. Wherever the words lie that MIN_AGREEMENT lets differ in an item of ten words
+# or more, or in 24 words of a longer one, one of these masks misses them all at some place.
+SEED_MASKS = ("10111", "111001")
+# Items with fewer words must agree in all of them.
+LEAST_WORDS = 10
 # Words compared on either side of a seed, and the part of them that must agree. An item shorter than 24 words must
 # agree in that part of its own words; a longer one in that part of 24.
 AROUND = 24
@@ -29,13 +31,14 @@ def _words(text: str) -> str:
     return rf"array_remove(split(lower({text}), '[^\\p{{L}}\\p{{N}}]+'), '')"
 
 
-def _seeds(texts: DataFrame, *keys: str) -> DataFrame:
+def _seeds(texts: DataFrame, masks: list[str], *keys: str) -> DataFrame:
     """Hashed seeds of a ``words`` column: ``seed`` and ``place``, that of its first word."""
     hashes = [
-        f"transform(starts, i -> xxhash64({n}, {', '.join(f'words[i + {k}]' for k, used in enumerate(mask) if used == '1')}))"
-        for n, mask in enumerate(SEED_MASKS)
+        f"transform(starts, i -> xxhash64({int(mask, 2)}, {', '.join(f'get(words, i + {k})' for k, used in enumerate(mask) if used == '1')}))"
+        for mask in masks
     ]
-    long_enough = texts.where(F.size("words") >= SEED_WORDS).withColumn("starts", F.expr(f"sequence(0, size(words) - {SEED_WORDS})"))
+    shortest = min(map(len, masks))
+    long_enough = texts.where(F.size("words") >= shortest).withColumn("starts", F.expr(f"sequence(0, size(words) - {shortest})"))
     seeds = long_enough.select(*keys, F.size("starts").alias("length"), F.posexplode(F.expr(f"concat({', '.join(hashes)})")).alias("place", "seed"))
     return seeds.select(*keys, "seed", (F.col("place") % F.col("length")).alias("place"))
 
@@ -53,26 +56,31 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """The distinct texts of ``docs`` that contain a benchmark item: ``key1`` and ``key2`` (two hashes of the text)
     and ``leaks``, an array of ``item``, ``place`` (where the item's first word falls), ``agreeing`` and ``needed``.
 
-    Nulls, empty texts and items of fewer than ten words match nothing. Copies of a text are compared once.
+    Nulls and texts without words match nothing. Copies of a text are compared once.
     """
     scratch = Scratch(docs.sparkSession, "decontamination")
     items = scratch.save(benchmark.select(F.col(item_col).cast("string").alias("item"), F.expr(_words(f"`{item_text_col}`")).alias("words")).distinct(), "items")
-    item_seeds = scratch.save(_seeds(items.withColumn("item_key", F.xxhash64("item", "words")), "item_key").withColumnRenamed("place", "item_place"), "item-seeds")
+    keyed = items.withColumn("item_key", F.xxhash64("item", "words"))
+    short = [row[0] for row in items.select(F.size("words")).where(F.size("words").between(1, LEAST_WORDS - 1)).distinct().collect()]
+    item_seeds = _seeds(keyed.where(F.size("words") >= LEAST_WORDS), [*SEED_MASKS], "item_key")
+    for size in short:
+        item_seeds = item_seeds.union(_seeds(keyed.where(F.size("words") == size), ["1" * size], "item_key"))
+    item_seeds = scratch.save(item_seeds.withColumnRenamed("place", "item_place"), "item-seeds")
     source = docs.select(*_text_key(docs[text_col]), docs[text_col].alias("text"))
-    seeds = _seeds(source.select("key1", "key2", F.expr(_words("text")).alias("words")), "key1", "key2")
+    seeds = _seeds(source.select("key1", "key2", F.expr(_words("text")).alias("words")), [*SEED_MASKS, *("1" * size for size in short)], "key1", "key2")
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     hits = scratch.save(
-        seeds.join(_sent_if_small(item_seeds), "seed").groupBy("key1", "key2", "item_key", shift, F.expr(f"item_place div {AROUND}").alias("part")).agg(F.min("item_place").alias("item_place")),
+        seeds.join(_sent_if_small(item_seeds), "seed").select("key1", "key2", "item_key", shift, F.expr(f"int(item_place div {AROUND})").alias("part")).distinct(),
         "hits",
     )
     texts = source.join(_sent_if_small(hits.select("key1", "key2").distinct()), ["key1", "key2"], "left_semi").dropDuplicates(["key1", "key2"])
-    placed = hits.join(items.withColumn("item_key", F.xxhash64("item", "words")).withColumnRenamed("words", "item_words"), "item_key")
-    candidates = placed.groupBy("key1", "key2").agg(F.collect_list(F.struct("item", "shift", "item_place", "item_words")).alias("candidates"))
+    placed = hits.join(keyed.withColumnRenamed("words", "item_words"), "item_key")
+    candidates = placed.groupBy("key1", "key2").agg(F.collect_list(F.struct("item", "shift", "part", "item_words")).alias("candidates"))
     agreeing = (
-        f"size(filter(sequence(greatest(0, c.item_place - {AROUND}), least(size(c.item_words), c.item_place + {SEED_WORDS + AROUND}) - 1), "
+        f"size(filter(sequence(greatest(0, (c.part - 1) * {AROUND}), least(size(c.item_words), (c.part + 2) * {AROUND}) - 1), "
         "j -> get(words, c.shift + j) = c.item_words[j]))"
     )
-    needed = f"int(ceil({MIN_AGREEMENT} * least(size(c.item_words), {AROUND})))"
+    needed = f"if(size(c.item_words) < {LEAST_WORDS}, size(c.item_words), int(ceil({MIN_AGREEMENT} * least(size(c.item_words), {AROUND}))))"
     compared = texts.join(candidates, ["key1", "key2"]).select("key1", "key2", "candidates", F.expr(_words("text")).alias("words")).select(
         "key1", "key2", F.expr(f"transform(candidates, c -> struct(c.item as item, c.shift as place, {agreeing} as agreeing, {needed} as needed))").alias("compared")
     )

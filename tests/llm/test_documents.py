@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -124,7 +125,8 @@ def test_benchmark_items_are_found_with_words_replaced(spark, docs):
     changed = [*items[1]]
     changed[7] = changed[19] = "other"
     leaked = {100: " ".join(items[0]), 101: "Before, " + ", ".join(changed).upper() + "!! after", 102: " ".join(_words(rng, 300) + items[2][10:50])}
-    clean = {103: " ".join(items[2][:9] + _words(rng, 40)), 104: " ".join(items[3])}  # a short phrase in common; a short item
+    leaked[104] = "so: " + " ".join(items[3]) + "."
+    clean = {103: " ".join(items[2][:9] + _words(rng, 40)), 105: " ".join([*items[3][:2], "other", *items[3][3:]])}  # a short phrase in common; a short item changed
     more = spark.createDataFrame([(i, t, "xx", "s", "", "", 0) for i, t in (leaked | clean).items()], SCHEMA)
     benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)] + [(9, None), (None, "")], "item_id bigint, text string")
     every = docs.union(more)
@@ -135,6 +137,16 @@ def test_benchmark_items_are_found_with_words_replaced(spark, docs):
     assert decontamination.drop_leaked(every, benchmark.limit(0)).count() == every.count()
 
 
+def test_benchmark_items_are_found_wherever_words_are_replaced(spark):
+    copies, items = [], {size: [f"w{size}x{k}" for k in range(size)] for size in (10, 12, 15, 16)}
+    for size, item in items.items():
+        for places in itertools.combinations(range(size), size // 4):
+            copies.append((len(copies), "before it " + " ".join("other" if k in places else word for k, word in enumerate(item)) + " after"))
+    docs = spark.createDataFrame(copies, "doc_id int, text string")
+    benchmark = spark.createDataFrame([(size, " ".join(item)) for size, item in items.items()], "item_id int, text string")
+    assert decontamination.drop_leaked(docs, benchmark).count() == 0
+
+
 def test_suffix_tree_is_a_distribution_and_beats_single_words(spark):
     rng = random.Random(2)
     follow = {w: rng.choices("abcdefgh", k=2) for w in "abcdefgh"}
