@@ -133,6 +133,6 @@ def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     the documents that aren't held out."""
     docs = _table(spark, tables, "documents").select("doc_id", "text", (_fold(F.col("doc_id"), 5) == 1).alias("held_out"))
     scratch = Scratch(spark, "suffix-tree")
-    tree, counts = suffix_tree.fit_suffix_tree(docs.where(~F.col("held_out")), scratch)
-    scored = suffix_tree.score_documents(docs, tree, counts, scratch)
+    tree = suffix_tree.fit_suffix_tree(docs.where(~F.col("held_out")), scratch)
+    scored = suffix_tree.score_documents(docs, tree, scratch)
     return scored.select("doc_id", "held_out", "scored.n_tokens", "scored.n_known", F.lit(tree.n_tokens).cast("bigint").alias("train_tokens"), "scored.base_score", "scored.score")

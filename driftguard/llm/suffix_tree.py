@@ -6,15 +6,17 @@ storing it costs. Each state keeps its frequent followers, discounted, and leave
 suffix, so every state's distribution is smoothed and sums to one. A text is scored word by word in the longest
 state that matches what came before.
 
-Contexts and followers must make up at least one part in 2^20 of the corpus. The tree therefore has at most 2^20
-entries for each context length, however large the corpus, and is sent to every executor. The counts of all words
-grow with the corpus and stay distributed: words too rare for the tree get theirs by a join.
+Every sequence that occurs twice can take part, whatever the size of the corpus. The tree is kept as tables, one for
+each length of sequence, and a text's score is a sum of one value for each sequence in it: what its last word gains
+over the shorter context, and what it leaves to its suffix as a state. Values of sequences that make up one part in
+2^20 of the corpus, which are few, are sent to every executor; the others are looked up by joins.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftguard.llm.scratch import Scratch
-from driftguard.llm.words import Words, batches_by_size, read_words
+from driftguard.llm.words import Words, batches_by_size, mix, read_words
 
 MAX_CONTEXT = 3
-LEAST_SHARE = 2.0**-20
+LEAST_COUNT = 2
+SENT_SHARE = 2.0**-20
 DISCOUNT = 0.75
 # Nats of training text that a state must save for each follower it stores.
 LEAST_GAIN = 2.0
@@ -33,26 +36,18 @@ END = np.uint64(0x2545F4914F6CDD1D)
 _BATCH_BYTES = 16 << 20
 
 
-@dataclass
-class Level:
-    """Frequent word sequences of one length. ``keys`` joins the place of the context on the level below and the
-    place of the last word; the other arrays have a value for each key."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    log_chance: np.ndarray | None = None  # of the last word after the others, where these are a state
-    log_rest: np.ndarray | None = None  # what the whole sequence, as a state, leaves to its suffix; NaN: no state
-
-
 @dataclass
 class SuffixTree:
+    """``levels[k]`` has a row for each sequence of ``k + 1`` words that changes a score: ``key``, ``n``, ``base`` (what
+    a word has over an unknown one) and ``value``, both in nats."""
+
     n_tokens: int
     n_words: int
-    codes: np.ndarray  # frequent words, sorted
-    levels: list[Level] = field(default_factory=list)  # the first holds the words themselves
+    levels: list[DataFrame]
 
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
+    @property
+    def unit(self) -> float:
+        return self.n_tokens + 0.5 * (self.n_words + 1)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -68,165 +63,138 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.codes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _sequences(codes: np.ndarray, first: np.ndarray, tree: SuffixTree) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each level: the place on it of the sequence that ends at each token (-1: none), and its key."""
-    word = _find(tree.codes, codes)
-    place, keys = word, codes
-    starts = np.zeros(len(codes), bool)
-    starts[first[:-1]] = True
-    for level in [*tree.levels[1:], None]:
-        yield place, keys
-        before = np.concatenate(([-1], place[:-1]))
-        known = np.flatnonzero((before >= 0) & (word >= 0) & ~starts)
-        keys = np.zeros(len(codes), np.uint64)
-        keys[known] = (before[known].astype(np.uint64) << np.uint64(32)) | word[known].astype(np.uint64)
-        place = np.full(len(codes), -1)
-        if level is None:
-            place[known] = -2  # a candidate of the next, still unknown level
-        else:
-            place[known] = _find(level.keys, keys[known])
-    yield place, keys
-
-
-def _count(docs: DataFrame, tree: SuffixTree | None) -> DataFrame:
-    """Counts of all tokens, or of the sequences one word longer than the tree knows: ``key`` and ``n``."""
+def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The key of a sequence from those of its parts without the last and without the first word."""
+    return mix(mix(context, 1) + suffix, 2)
+
+
+def _sequences(codes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sequences of one length: the places of their last words, their keys, and the keys of context and suffix."""
+    keys = context = suffix = codes
+    for _ in range(length - 1):
+        context, suffix = np.concatenate((codes[:1], keys[:-1])), keys
+        keys = _joined(context, suffix)
+    at = np.flatnonzero(np.arange(len(codes)) - np.repeat(first[:-1], np.diff(first)) >= length - 1)
+    return at, keys[at], context[at], suffix[at]
+
+
+def _count_words(docs: DataFrame) -> DataFrame:
+    """Counts of all tokens: ``key`` and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in batches_by_size(whole, "text", _BATCH_BYTES):
-                keys, first = _tokens(read_words(batch.column("text"), lower=True))
-                if tree is not None:
-                    *_, (place, keys) = _sequences(keys, first, tree)
-                    keys = keys[place == -2]
-                keys, counts = np.unique(keys, return_counts=True)
+                keys, counts = np.unique(_tokens(read_words(batch.column("text"), lower=True))[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
     return docs.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _collect(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of at least ``least``, sorted by key: at most 2^20 rows."""
-    rows = counts.where(F.col("n") >= least).toArrow()
-    keys, n = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], n[order]
-
-
-def _suffix_chances(tree: SuffixTree, depth: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Natural logarithm of each word's probability after the sequence ``context`` on level ``depth`` (-1: after
-    nothing), by the tree as it is."""
-    if depth < 0:
-        return np.log(10) * tree.base(tree.levels[0].counts[word])
-    level = tree.levels[depth]
-    shorter = _suffix_places(tree, depth, context)
-    rest = level.log_rest[context]
-    lower = _suffix_chances(tree, depth - 1, shorter, word)
-    entry = _find(tree.levels[depth + 1].keys, (context.astype(np.uint64) << np.uint64(32)) | word.astype(np.uint64)) if depth + 1 < len(tree.levels) else np.full(len(word), -1)
-    stored = tree.levels[depth + 1].log_chance[entry] if depth + 1 < len(tree.levels) else np.full(len(word), np.nan)
-    return np.where(np.isnan(rest), lower, np.where(entry >= 0, stored, rest + lower))
-
-
-def _suffix_places(tree: SuffixTree, depth: int, place: np.ndarray) -> np.ndarray:
-    """Places one level down of sequences without their first word."""
-    if depth == 0:
-        return np.full(len(place), -1)
-    keys = tree.levels[depth].keys[place]
-    context, word = (keys >> np.uint64(32)).astype(np.int64), keys & np.uint64(2**32 - 1)
-    if depth == 1:
-        return word.astype(np.int64)
-    shorter = _suffix_places(tree, depth - 1, context)
-    return _find(tree.levels[depth - 1].keys, (shorter.astype(np.uint64) << np.uint64(32)) | word)
-
-
-def _add_level(tree: SuffixTree, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Hang the followers ``keys`` on the deepest level's sequences and keep those of them that pass as states."""
-    depth = len(tree.levels) - 1
-    parent = tree.levels[depth]
-    context, word = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(2**32 - 1)).astype(np.int64)
-    lower = _suffix_chances(tree, depth - 1, _suffix_places(tree, depth, context), word)
-    own = (counts - DISCOUNT) / parent.counts[context]
-    rest = np.maximum(1 - np.bincount(context, own, len(parent.keys)), 1e-12)
-    chance = np.log(own + rest[context] * np.exp(lower))
-    stored, size = np.bincount(context, minlength=len(parent.keys)), np.bincount(context, counts, len(parent.keys))
-    gain = np.bincount(context, counts * (chance - lower), len(parent.keys)) + (parent.counts - size) * np.log(rest)
-    parent.log_rest = np.where((stored > 0) & (gain > LEAST_GAIN * stored), np.log(rest), np.nan)
-    tree.levels.append(Level(keys, counts, chance, np.full(len(keys), np.nan)))
-
-
-def fit_suffix_tree(docs: DataFrame, scratch: Scratch, text_col: str = "text") -> tuple[SuffixTree, DataFrame]:
-    """Learn from the whole texts of ``docs``: the tree, and the stored counts of all words (``key`` and ``n``).
+def _count_sequences(docs: DataFrame, length: int) -> DataFrame:
+    """Repeated sequences of two words or more: ``key``, ``context``, ``suffix`` and ``n``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in batches_by_size(whole, "text", _BATCH_BYTES):
+                _, keys, context, suffix = _sequences(*_tokens(read_words(batch.column("text"), lower=True)), length)
+                _, at, counts = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(suffix[at].view(np.int64)), pa.array(counts)], ["context", "suffix", "n"])
+
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _joined(*(batch.column(name).to_numpy().view(np.uint64) for name in ("context", "suffix")))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *batch.columns], ["key", *batch.schema.names])
+
+    counts = docs.select("text").mapInArrow(count, "context bigint, suffix bigint, n bigint").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= LEAST_COUNT).mapInArrow(add_keys, "key bigint, context bigint, suffix bigint, n bigint")
+
+
+def _add_level(shorter: DataFrame, sequences: DataFrame, scratch: Scratch, length: int) -> tuple[DataFrame, DataFrame]:
+    """Chances of the last words of ``sequences``, and the contexts that pass as states with what they leave to their
+    suffix. ``shorter`` has ``key``, ``n`` and ``log_chance`` of the sequences one word shorter."""
+    followers = sequences.groupBy("context").agg(F.sum("n").alias("size"), F.count("*").alias("stored"))
+    contexts = followers.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("context_n")), "context")
+    contexts = contexts.withColumn("rest", F.greatest(F.lit(1e-12), 1 - (F.col("size") - DISCOUNT * F.col("stored")) / F.col("context_n")))
+    placed = sequences.join(contexts, "context").join(shorter.select(F.col("key").alias("suffix"), F.col("log_chance").alias("lower")), "suffix")
+    own = (F.col("n") - DISCOUNT) / F.col("context_n")
+    chances = scratch.save(placed.drop("suffix").withColumn("chance", F.log(own + F.col("rest") * F.exp("lower"))), f"chances-{length}")
+    gains = chances.groupBy("context").agg(
+        F.sum(F.col("n") * (F.col("chance") - F.col("lower"))).alias("gain"), *(F.first(name).alias(name) for name in ("context_n", "size", "stored", "rest"))
+    )
+    passed = F.col("gain") + (F.col("context_n") - F.col("size")) * F.log("rest") > LEAST_GAIN * F.col("stored")
+    states = scratch.save(gains.where(passed).select("context", F.col("context_n").alias("state_n"), F.log("rest").alias("log_rest")), f"states-{length}")
+    level = chances.join(states, "context", "left").select(
+        "key", "n", F.when(F.col("log_rest").isNull(), F.col("lower")).otherwise(F.col("chance")).alias("log_chance"),
+        F.coalesce(F.col("chance") - F.col("lower") - F.col("log_rest"), F.lit(0.0)).alias("value"),
+    )
+    level = scratch.save(level, f"level-{length}")
+    scratch.remove(f"chances-{length}")
+    return level, states
+
+
+def fit_suffix_tree(docs: DataFrame, scratch: Scratch, text_col: str = "text") -> SuffixTree:
+    """Learn from the whole texts of ``docs``.
 
     A-Z count as lower case. Null texts are empty, and an empty text is an end alone. Without documents the tree has
     only its root, in which every word is unknown.
     """
     docs = docs.select(F.col(text_col).alias("text"))
-    counts = scratch.save(_count(docs, None), "word-counts")
-    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(2, LEAST_SHARE * n_tokens)
-    codes, n = _collect(counts, least)
-    tree = SuffixTree(n_tokens, n_words, codes, [Level(codes, n, None, np.full(len(codes), np.nan))])
-    for _ in range(MAX_CONTEXT):
-        keys, n = _collect(_count(docs, tree), least)
-        if not len(keys):
-            break
-        _add_level(tree, keys, n)
-    return tree, counts
-
-
-def _score(tree: SuffixTree, codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's log10 probability without what the root gives to rare words, and the places of frequent words."""
-    places = [place for place, _ in _sequences(codes, first, tree)][: len(tree.levels)]
-    score, open_ = np.zeros(len(codes)), np.ones(len(codes), bool)
-    for depth in range(len(tree.levels) - 1, 0, -1):
-        context = np.concatenate(([-1], places[depth - 1][:-1]))
-        context[first[:-1]] = -1
-        at = np.flatnonzero(open_ & (context >= 0))
-        rest = tree.levels[depth - 1].log_rest[context[at]]
-        at, rest = at[~np.isnan(rest)], rest[~np.isnan(rest)]
-        entry = places[depth][at]
-        found = entry >= 0
-        score[at[found]] += tree.levels[depth].log_chance[entry[found]] / np.log(10)
-        score[at[~found]] += rest[~found] / np.log(10)
-        open_[at[found]] = False
-    at = np.flatnonzero(open_ & (places[0] >= 0))
-    score[at] += tree.base(tree.levels[0].counts[places[0][at]])
-    return score, places[0]
-
-
-def score_documents(docs: DataFrame, tree: SuffixTree, counts: DataFrame, scratch: Scratch, text_col: str = "text") -> DataFrame:
-    """``docs`` without its text, with a struct ``scored``: ``n_tokens`` (words and one end), ``n_known`` (tokens that
-    occur in the training text), ``base_score`` (log10 probability by single words) and ``score`` (by the tree).
-
-    A null or empty text is an end alone. Repeated rows are scored each for itself.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    counts = scratch.save(_count_words(docs), "word-counts")
+    tree = SuffixTree(*counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first(), [])
+    level = counts.select("key", "n", F.log((F.col("n") + 0.5) / tree.unit).alias("log_chance"), F.log((F.col("n") + 0.5) / 0.5).alias("value"))
+    for length in range(1, MAX_CONTEXT + 2):
+        values = level.select("key", "n", (F.col("value") if length == 1 else F.lit(0.0)).alias("base"), "value")
+        if length <= MAX_CONTEXT:
+            sequences = scratch.save(_count_sequences(docs, length + 1), f"sequences-{length + 1}")
+            level, states = _add_level(level, sequences, scratch, length + 1)
+            scratch.remove(f"sequences-{length + 1}")
+            values = values.join(states, values["key"] == states["context"], "left").select("key", "n", "base", (F.col("value") + F.coalesce("log_rest", F.lit(0.0))).alias("value"))
+        tree.levels.append(scratch.save(values.where("base != 0 or value != 0"), f"values-{length}"))
+    return tree
+
+
+def _score_level(source: DataFrame, tree: SuffixTree, length: int, scratch: Scratch) -> DataFrame:
+    """Sums over each row's sequences of one length: ``row``, ``n_tokens``, ``n_known``, ``base`` and ``value``."""
+    values = tree.levels[length - 1]
+    sent = values.where(F.col("n") >= max(LEAST_COUNT, SENT_SHARE * tree.n_tokens)).orderBy("key").toArrow()
+    shared = source.sparkSession.sparkContext.broadcast([sent[name].to_numpy() for name in ("key", "base", "value")])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
+        keys, *parts = shared.value
         for whole in batches:
             for batch in batches_by_size(whole, "text", _BATCH_BYTES // 2):
                 codes, first = _tokens(read_words(batch.column("text"), lower=True))
-                by_tree, word = _score(tree, codes, first)
-                frequent = word >= 0
-                by_word = np.zeros(len(codes))
-                by_word[frequent] = tree.base(tree.levels[0].counts[word[frequent]])
-                sums = [np.add.reduceat(x, first[:-1]) for x in (frequent.astype(np.int64), by_word, by_tree)]
-                rare = np.concatenate(([0], np.cumsum(~frequent)))[first]
-                lists = pa.ListArray.from_arrays(rare.astype(np.int32), pa.array(codes[~frequent].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.diff(first)), *map(pa.array, sums), lists], ["row", "n_tokens", "n_frequent", "base", "tree", "rare"])
+                at, found, *_ = _sequences(codes, first, length)
+                row, found = np.searchsorted(first, at, "right") - 1, found.view(np.int64)
+                place = _find(keys, found)
+                known, n = place >= 0, batch.num_rows
+                sums = [np.bincount(row[known], part[place[known]], n).astype(float) for part in parts]
+                ends = np.concatenate(([0], np.cumsum(np.bincount(row[~known], minlength=n))))
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found[~known]))
+                columns = [pa.array(np.diff(first)), pa.array(np.bincount(row[known], minlength=n)), *map(pa.array, sums), lists]
+                yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", "n_tokens", "n_known", "base", "value", "rare"])
+
+    parts = scratch.save(source.select("row", "text").mapInArrow(score, "row bigint, n_tokens bigint, n_known bigint, base double, value double, rare array<bigint>"), f"parts-{length}")
+    rare = parts.select("row", F.explode("rare").alias("key")).join(values, "key")
+    looked_up = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum("base").alias("more_base"), F.sum("value").alias("more_value"))
+    sums = [(F.col(name) + F.coalesce(f"more_{name.removeprefix('n_')}", F.lit(0))).alias(name) for name in ("n_known", "base", "value")]
+    scored = scratch.save(parts.drop("rare").join(looked_up, "row", "left").select("row", "n_tokens", *sums), f"scores-{length}")
+    scratch.remove(f"parts-{length}")
+    return scored
+
+
+def score_documents(docs: DataFrame, tree: SuffixTree, scratch: Scratch, text_col: str = "text") -> DataFrame:
+    """``docs`` without its text, with a struct ``scored``: ``n_tokens`` (words and one end), ``n_known`` (tokens that
+    occur in the training text), ``base_score`` (log10 probability by single words) and ``score`` (by the tree).
 
+    A null or empty text is an end alone. Repeated rows are scored each for itself.
+    """
     others = [name for name in docs.columns if name != text_col]
     source = scratch.save(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(F.lit(0).alias("_"), *(docs[f"`{x}`"] for x in others)).alias("others"), docs[text_col].alias("text")), "texts")
-    parts = scratch.save(source.select("row", "text").mapInArrow(score, "row bigint, n_tokens bigint, n_frequent bigint, base double, tree double, rare array<bigint>"), "scores")
-    rare = parts.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times")).join(counts, "key", "left")
-    unit = float(tree.n_tokens + 0.5 * (tree.n_words + 1))
-    looked_up = rare.groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / unit)).alias("rare_score"),
-    )
-    whole = parts.drop("rare").join(looked_up, "row", "left").join(source.select("row", "others"), "row")
-    scored = F.struct(
-        "n_tokens", (F.col("n_frequent") + F.coalesce("n_known", F.lit(0))).alias("n_known"),
-        *((F.col(part) + F.coalesce("rare_score", F.lit(0.0))).alias(name) for part, name in (("base", "base_score"), ("tree", "score"))),
-    )
-    return whole.select(*(F.col("others")[x].alias(x) for x in others), scored.alias("scored"))
+    whole = _score_level(source, tree, 1, scratch)
+    for length in range(2, len(tree.levels) + 1):
+        whole = whole.union(_score_level(source, tree, length, scratch).select("row", F.lit(0), F.lit(0), F.lit(0.0), "value"))
+    whole = whole.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "value")))
+    unknown = F.col("n_tokens") * math.log(0.5 / tree.unit)
+    scored = F.struct("n_tokens", "n_known", *(((unknown + F.col(part)) / math.log(10)).alias(name) for part, name in (("base", "base_score"), ("value", "score"))))
+    return whole.join(source.select("row", "others"), "row").select(*(F.col("others")[x].alias(x) for x in others), scored.alias("scored"))

@@ -9,7 +9,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,7 +146,41 @@ def test_benchmark_items_are_found_wherever_words_are_replaced(spark):
     assert decontamination.drop_leaked(docs, benchmark).count() == 0
 
 
-def test_suffix_tree_is_a_distribution_and_beats_single_words(spark):
+class _Tree:
+    """The suffix tree's probabilities by their definition, from plain counts."""
+
+    def __init__(self, texts: list[str]):
+        self.n = Counter()
+        for text in texts:
+            words = (*text.lower().split(), None)
+            self.n.update(words[k : k + size] for size in range(1, 5) for k in range(len(words) - size + 1))
+        self.words = [key[0] for key in self.n if len(key) == 1]
+        self.unit = sum(self.n[w,] for w in self.words) + 0.5 * (len(self.words) + 1)
+        self.states = {(): None}
+
+    def rest(self, context: tuple) -> float | None:
+        if context not in self.states:
+            n, own = self.n[context], {w: self.n[*context, w] for w in self.words if self.n[*context, w] >= 2}
+            rest = 1 - sum(c - 0.75 for c in own.values()) / max(n, 1)
+            lower = {w: self.chance(context[1:], w) for w in own}
+            gain = sum(c * math.log(((c - 0.75) / n + rest * lower[w]) / lower[w]) for w, c in own.items()) + (n - sum(own.values())) * math.log(rest)
+            self.states[context] = rest if gain > 2 * len(own) else None
+        return self.states[context]
+
+    def chance(self, context: tuple, word: str | None) -> float:
+        if not context:
+            return (self.n[word,] + 0.5) / self.unit
+        rest, lower, n = self.rest(context), self.chance(context[1:], word), self.n[*context, word]
+        return lower if rest is None else rest * lower + ((n - 0.75) / self.n[context] if n >= 2 else 0)
+
+    def score(self, text: str) -> float:
+        words = (*text.lower().split(), None)
+        return sum(math.log10(self.chance(words[max(0, k - 3) : k], word)) for k, word in enumerate(words))
+
+
+@pytest.mark.parametrize("sent_share", [suffix_tree.SENT_SHARE, 0.02])  # in a large corpus, most sequences are below this share
+def test_suffix_tree_is_a_distribution_and_beats_single_words(spark, monkeypatch, sent_share):
+    monkeypatch.setattr(suffix_tree, "SENT_SHARE", sent_share)
     rng = random.Random(2)
     follow = {w: rng.choices("abcdefgh", k=2) for w in "abcdefgh"}
     def text() -> str:
@@ -156,22 +189,19 @@ def test_suffix_tree_is_a_distribution_and_beats_single_words(spark):
             out.append(word)
             word = rng.choice(follow[word])
         return " ".join(out)
-    docs = spark.createDataFrame([(i, text(), i % 4 == 0) for i in range(80)] + [(90, None, True), (91, "unseen A", True)], "doc_id int, text string, score boolean")
+    made = [(i, text() + " rare pair of words" * (i in (1, 2)), i % 4 == 0) for i in range(80)] + [(90, None, True), (91, "unseen A", True), (92, "a rare pair of words", True)]
+    docs = spark.createDataFrame(made, "doc_id int, text string, score boolean")
     scratch = Scratch(spark, "test")
-    tree, counts = suffix_tree.fit_suffix_tree(docs.where("not score"), scratch)
-    rows = {r.doc_id: r for r in suffix_tree.score_documents(docs, tree, counts, scratch).collect()}
+    tree = suffix_tree.fit_suffix_tree(docs.where("not score"), scratch)
+    rows = {r.doc_id: r for r in suffix_tree.score_documents(docs, tree, scratch).collect()}
     held = [r.scored for i, r in rows.items() if r.score and i < 90]
     assert sum(s.score for s in held) > 0.7 * sum(s.base_score for s in held)
     assert (rows[90].scored.n_tokens, rows[90].scored.n_known, rows[91].scored.n_tokens, rows[91].scored.n_known) == (1, 1, 3, 2)
-    known = counts.toArrow()["key"].to_numpy().view(np.uint64)
-    for context in ([], ["a"], ["b", follow["b"][0]]):  # over all known words and one for all others, chances sum to one
-        prefix = suffix_tree.read_words(pa.array([" ".join(context)])).codes
-        total = 0.0
-        for word in [*known, np.uint64(1)]:
-            codes = np.array([*prefix, word], np.uint64)
-            score, places = suffix_tree._score(tree, codes, np.array([0, len(codes)]))
-            total += 10 ** (score[-1] + (0 if places[-1] >= 0 else tree.base(np.array([0]))[0]))
-        assert math.isclose(total, 1, rel_tol=1e-6)
+    exact = _Tree([t for _, t, score in made if not score])
+    for i, t, _ in made:
+        assert math.isclose(rows[i].scored.score, exact.score(t or ""), rel_tol=1e-6)
+    for context in ((), ("a",), ("b", follow["b"][0]), ("rare", "pair")):  # over all known words and one for all others, chances sum to one
+        assert math.isclose(sum(exact.chance(context, word) for word in [*exact.words, "unknown"]), 1, rel_tol=1e-6)
 
 
 def test_language_by_letters_seen(spark):
