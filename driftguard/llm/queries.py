@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from driftguard.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, repeated_passages, site_lines, suffix_tree, token_store
+from driftguard.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, ranked_search, repeated_passages, site_lines, suffix_tree, target_resampling, token_store
 from driftguard.llm.scratch import Scratch
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -136,3 +136,15 @@ def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     tree = suffix_tree.fit_suffix_tree(docs.where(~F.col("held_out")), scratch)
     scored = suffix_tree.score_documents(docs, tree, scratch)
     return scored.select("doc_id", "held_out", "scored.n_tokens", "scored.n_known", F.lit(tree.n_tokens).cast("bigint").alias("train_tokens"), "scored.base_score", "scored.score")
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words look like the benchmark's, with every document's weight."""
+    drawn = target_resampling.draw_like_target(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_for_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, ranked."""
+    found = ranked_search.search(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", "doc_id", "score")
