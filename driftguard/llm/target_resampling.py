@@ -224,6 +224,7 @@ def draw_like_target(
     scratch = Scratch(docs.sparkSession, "resampling")
     weighed = target_weights(docs, bucket_gains(docs, target, text_col, max_run, buckets), id_col, text_col, max_run)
     scored = weighed.withColumn("score", F.col("weight") + _noise(F.col("doc_id"), seed)).withColumn("in_draw", F.col("n_words") >= min_words)
+    scored = scratch.save(scored, "scores")  # sorting in ranges reads its rows twice
     placed = _ranked(scored, [F.desc("in_draw"), F.desc("score"), F.asc_nulls_first("doc_id")], scratch)
     wanted = placed.where("in_draw").count() * percent // 100
     rank = F.when(F.col("in_draw") & (F.col("place") <= wanted), F.col("place"))
