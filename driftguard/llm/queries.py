@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from driftguard.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, ranked_search, repeated_passages, site_lines, suffix_tree, target_resampling, token_store
+from driftguard.llm import decontamination, language_id, main_text, mixing, near_duplicates, quality, ranked_search, repeated_passages, site_lines, suffix_tree, target_resampling, token_counts, token_store
 from driftguard.llm.scratch import Scratch
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -148,3 +148,9 @@ def documents_for_benchmark(spark: SparkSession, tables: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, ranked."""
     found = ranked_search.search(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
     return found.select(F.col("query_id").alias("item_id"), "rank", "doc_id", "score")
+
+
+def document_token_counts(spark: SparkSession, tables: str, limit: int = 512) -> DataFrame:
+    """How long every document is in bytes and tokens, and whether it has more than ``limit`` tokens."""
+    counted = token_counts.count_tokens(_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)

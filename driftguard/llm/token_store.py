@@ -8,110 +8,26 @@ can be read in parallel.
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftguard.llm.encoding import TEXT_BYTES_A_CALL, encoder_for
 from driftguard.llm.words import batches_by_size
 
 STRIPE_BYTES = 64 << 20
 ROW_INDEX_STRIDE = 1000
-_PIECES_REMEMBERED = 1_200_000  # about 250 MB a Python worker
-_LONGEST_REMEMBERED = 64
-_TEXT_BYTES_A_CALL, _PIECES_A_CALL = 2 << 20, 2000
-_SPACE_BYTE = "\u0120"  # how byte-level vocabularies write a space
-_SPACE_BEFORE_WORD = r" ([^\s\pZ\x0b\x1c-\x1f\x{85}])"
-
-
-class _Encoder:
-    """Token ids of many texts at once, remembering those of frequent words.
-
-    A byte-level tokenizer with the usual split pattern never joins what stands before a space and a printing
-    character with what follows, so a text can be cut there and each distinct piece of a batch be encoded once. New
-    pieces are encoded in one call, one after the other: the first token of each begins with a space, and no other
-    does. Any other tokenizer gets whole texts.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        parts = json.loads(definition)
-        first = parts.get("pre_tokenizer") or {}
-        self.by_word = (
-            parts.get("normalizer") is None and first.get("type") == "ByteLevel" and not first.get("add_prefix_space") and first.get("use_regex", True)
-            and all(not x["lstrip"] and not x["rstrip"] and " " not in x["content"] for x in parts.get("added_tokens") or [])
-        )
-        vocabulary = self.tokenizer.get_vocab()
-        self.begins_with_space = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.begins_with_space[[number for token, number in vocabulary.items() if token.startswith(_SPACE_BYTE)]] = True
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
-
-    def _after_space(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece with a space before it."""
-        found = list(map(self.known.get, pieces))
-        new = [k for k, ids in enumerate(found) if ids is None]
-        plain = [k for k in new if " " not in pieces[k]]
-        for at in range(0, len(plain), _PIECES_A_CALL):
-            some = plain[at : at + _PIECES_A_CALL]
-            ids = self._ids("".join([" " + pieces[k] for k in some]))
-            starts = np.flatnonzero(self.begins_with_space[ids])
-            if len(starts) == len(some):
-                data, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-                for k, start, end in zip(some, cuts, cuts[1:]):
-                    found[k] = data[start:end]
-        for k in new:
-            if found[k] is None:
-                found[k] = self._ids(" " + pieces[k]).tobytes()
-        if len(self.known) + len(new) > _PIECES_REMEMBERED:
-            self.known.clear()
-        self.known.update((pieces[k], found[k]) for k in new if len(pieces[k]) <= _LONGEST_REMEMBERED)
-        return found
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and how many each has; a null text has none."""
-        texts = texts.fill_null("")
-        whole = pc.match_substring(texts, "\0") if self.by_word else pa.array(np.ones(len(texts), bool))
-        cut = pc.split_pattern(pc.replace_substring_regex(pc.if_else(whole, "", texts), _SPACE_BEFORE_WORD, "\0\\1"), "\0")
-        pieces, first = cut.flatten().dictionary_encode(), cut.offsets.to_numpy()
-        # The first piece of a text has no space before it, and a text that can't be cut is one piece.
-        firsts = pc.if_else(whole, texts, cut.flatten().take(pa.array(first[:-1]))).to_pylist()
-        encoded = self._after_space(pieces.dictionary.to_pylist())
-        place = pieces.indices.to_numpy().copy()
-        place[first[:-1]] = len(encoded) + np.arange(len(firsts))
-        encoded += [self._ids(piece).tobytes() for piece in firsts]
-        ends = np.cumsum([0, *map(len, encoded)]) // 4
-        lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(encoded))]))
-        ids = lists.take(pa.array(place))
-        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[first]).astype(np.int64)
-
-
-_encoders: dict[str, _Encoder] = {}
-
-
-def _encoder(definition: str) -> _Encoder:
-    """The encoder of this Python worker, which later tasks use again."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _encoders:
-        _encoders[key] = _Encoder(definition)
-    return _encoders[key]
 
 
 def _encode_batches(definition: Broadcast, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file_no, before = _encoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, file_no, before = encoder_for(definition.value), TaskContext.get().partitionId(), 0
         for whole in batches:
-            for batch in batches_by_size(whole, "text", _TEXT_BYTES_A_CALL):
+            for batch in batches_by_size(whole, "text", TEXT_BYTES_A_CALL):
                 ids, counts = encoder.encode(batch.column("text"))
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 offsets = np.concatenate(([0], np.cumsum(counts + 1)))
@@ -135,9 +51,9 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
+    by_id = F.col("doc_id").asc_nulls_first()
     (
-        rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.repartitionByRange(by_id).sortWithinPartitions(by_id, F.xxhash64("text"))
         .mapInArrow(_encode_batches(definition, end_id), "doc_id bigint, file_no int, file_start bigint, n_tokens bigint, ids array<int>")
         .write.option("orc.bloom.filter.columns", "doc_id").option("orc.row.index.stride", ROW_INDEX_STRIDE).option("orc.stripe.size", STRIPE_BYTES)
         .orc(path)
