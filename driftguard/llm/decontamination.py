@@ -74,16 +74,20 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
         "hits",
     )
     texts = source.join(_sent_if_small(hits.select("key1", "key2").distinct()), ["key1", "key2"], "left_semi").dropDuplicates(["key1", "key2"])
+    texts = scratch.save(texts.select("key1", "key2", F.expr(_words("text")).alias("words")), "texts")  # each text is split once, not for each word compared
     placed = hits.join(keyed.withColumnRenamed("words", "item_words"), "item_key")
     candidates = placed.groupBy("key1", "key2").agg(F.collect_list(F.struct("item", "shift", "part", "item_words")).alias("candidates"))
-    agreeing = (
-        f"size(filter(sequence(greatest(0, (c.part - 1) * {AROUND}), least(size(c.item_words), (c.part + 2) * {AROUND}) - 1), "
-        "j -> get(words, c.shift + j) = c.item_words[j]))"
+    same = (
+        f"filter(sequence(greatest(0, (c.part - 1) * {AROUND}), least(size(c.item_words), (c.part + 2) * {AROUND}) - 1), "
+        "j -> get(words, c.shift + j) = c.item_words[j])"
     )
     needed = f"if(size(c.item_words) < {LEAST_WORDS}, size(c.item_words), int(ceil({MIN_AGREEMENT} * least(size(c.item_words), {AROUND}))))"
-    compared = texts.join(candidates, ["key1", "key2"]).select("key1", "key2", "candidates", F.expr(_words("text")).alias("words")).select(
-        "key1", "key2", F.expr(f"transform(candidates, c -> struct(c.item as item, c.shift as place, {agreeing} as agreeing, {needed} as needed))").alias("compared")
+    # Of the words that agree around a seed, those of the best stretch of AROUND words count.
+    best = f"array_max(transform(c.same, i -> size(filter(c.same, j -> j between i and i + {AROUND - 1}))))"
+    compared = texts.join(candidates, ["key1", "key2"]).select(
+        "key1", "key2", F.expr(f"filter(transform(candidates, c -> struct(c.item as item, c.shift as place, {same} as same, {needed} as needed)), c -> size(c.same) >= c.needed)").alias("near")
     )
+    compared = compared.select("key1", "key2", F.expr(f"transform(near, c -> struct(c.item as item, c.place as place, {best} as agreeing, c.needed as needed))").alias("compared"))
     return scratch.save(compared.select("key1", "key2", F.expr("filter(compared, c -> c.agreeing >= c.needed)").alias("leaks")).where(F.size("leaks") > 0), "leaks")
 
 

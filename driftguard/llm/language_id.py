@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 GRAM_BYTES = (1, 2, 3, 4)
 DIMENSIONS = 1 << 14
 _ROWS = 128
+_PARTS = 64
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[ord("A") : ord("Z") + 1] += 32
@@ -79,30 +80,29 @@ def _packed_features() -> Callable[[Column], Column]:
 
 
 def fit_language_model(
-    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_rows: int = 3000, max_landmarks: int = 256,
-    max_languages: int = 300, ridge: float = 1e-3,
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_rows: int = 3000, landmarks: int = 256, ridge: float = 1e-3
 ) -> LanguageModel:
-    """Learn from at most ``sample_rows`` distinct labelled texts, shared equally among the languages.
+    """Learn from at most ``sample_rows`` distinct labelled texts, shared equally among the languages. Every language has two
+    texts at least, so sample and landmarks grow with the number of languages where they would not reach otherwise.
 
     The sample is the texts with the smallest hashes, so it depends neither on row order nor on copies. Rows
-    without a label, without text or without a letter teach nothing. More than ``max_languages`` labels mean that
-    the label column is not clean; the most frequent ones are then learned. Without labelled rows the model knows
-    no language. Only the sample's presence bits (2 KB a text) reach the driver.
+    without a label, without text or without a letter teach nothing. Without labelled rows the model knows no language. Only the sample's presence bits (2 KB a text) reach the driver.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     hashed = rows.select("lang", F.xxhash64("text").alias("hash"))
-    languages = [r["lang"] for r in hashed.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
+    languages = sorted(row["lang"] for row in hashed.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros((0, DIMENSIONS // 8), np.uint8), np.zeros((0, 0), np.float32))
-    languages.sort()
-    order = Window.partitionBy("lang").orderBy("hash")
-    chosen = hashed.where(F.col("lang").isin(languages)).distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= max(2, sample_rows // len(languages)))
+    chosen = hashed.distinct()
+    for group in (["lang", F.pmod("hash", F.lit(_PARTS))], ["lang"]):  # a first choice in parts, so that no task gets a whole language
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= max(2, sample_rows // len(languages)))
     texts = rows.withColumn("hash", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "hash"])
     sample = texts.select("lang", "hash", "place", _packed_features()("text").alias("bits")).dropDuplicates(["lang", "hash"]).toArrow().sort_by([("place", "ascending"), ("lang", "ascending")])
 
     bits = np.frombuffer(b"".join(sample["bits"].to_pylist()), np.uint8).reshape(-1, DIMENSIONS // 8)
     targets = np.array(sample["lang"].to_pylist())[:, None] == np.array(languages)[None, :]
-    landmarks = bits[:max_landmarks]  # the first places of every language in turn
+    landmarks = bits[: max(landmarks, 2 * len(languages))]  # the first places of every language in turn
     basis = _unit_rows(np.unpackbits(landmarks, axis=1).astype(bool))
     kernel = np.concatenate([_unit_rows(np.unpackbits(bits[k : k + _ROWS], axis=1).astype(bool)) @ basis.T for k in range(0, len(bits), _ROWS)]).astype(np.float64)
     values, vectors = np.linalg.eigh((basis @ basis.T).astype(np.float64))

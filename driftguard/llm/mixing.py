@@ -107,13 +107,16 @@ class Mixture:
     small: bool = True
 
     def rate(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with a struct ``mixing`` of ``rate`` and ``probability`` (the rate, one at most)."""
+        """``docs`` with a struct ``mixing`` of ``rate`` and ``probability`` (the rate, one at most), which replaces a column
+        of that name."""
         places = [f"place_{k}" for k in range(len(self.targets))]
-        placed = docs.select("*", *(_category(docs[name], shares).alias(c) for c, (name, shares) in zip(places, self.targets.items())))
+        # The documents' own columns travel in a struct, so their names can't clash with those of the cells.
+        placed = docs.select(F.struct(docs["*"]).alias("document"), *(_category(docs[name], shares).alias(c) for c, (name, shares) in zip(places, self.targets.items())))
         same = [placed[c].eqNullSafe(self.cells[f"mixing_{k}"]) for k, c in enumerate(places)]
         rate = F.coalesce(self.cells["mixing_rate"], F.lit(0.0))
         joined = placed.join(F.broadcast(self.cells) if self.small else self.cells, same, "left")
-        return joined.select(*(placed[f"`{c}`"] for c in docs.columns), F.struct(rate.alias("rate"), F.least(rate, F.lit(1.0)).alias("probability")).alias("mixing"))
+        kept = [F.col(f"document.`{name}`") for name in docs.columns if name.lower() != "mixing"]
+        return joined.select(*kept, F.struct(rate.alias("rate"), F.least(rate, F.lit(1.0)).alias("probability")).alias("mixing"))
 
 
 def _category(value: Column, shares: dict[str | None, float] | DataFrame) -> Column:

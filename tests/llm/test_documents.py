@@ -243,10 +243,10 @@ def test_mixture_meets_its_margins(spark):
         assert np.allclose(np.bincount(place, weights), target, atol=1e-6)
     docs = spark.createDataFrame([(i, "big" if i % 3 else None, "en", "x") for i in range(3000)], "doc_id int, source string, lang string, mixing string")
     mixture = mixing.fit_mixture(docs, {"source": {"big": 0.5, None: 0.5}, "lang": {"en": 1.0}}, F.lit(10), keep_share=0.6)
-    rated = mixture.rate(docs.drop("mixing"))
+    rated = mixture.rate(docs)
     kept = rated.where(mixing.is_sampled(F.col("doc_id"), F.col("mixing.probability"))).groupBy("source").count().collect()
     assert all(abs(r["count"] - 900) < 120 for r in kept) and len(kept) == 2
-    assert mixing.fit_mixture(docs.limit(0), {"source": {"big": 1.0}}, F.lit(1)).rate(docs.drop("mixing")).where("mixing.rate > 0").count() == 0
+    assert mixing.fit_mixture(docs.limit(0), {"source": {"big": 1.0}}, F.lit(1)).rate(docs).where("mixing.rate > 0").count() == 0
 
 
 @pytest.mark.parametrize("small_cells", [mixing.SMALL_CELLS, 0])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 
@@ -31,8 +32,20 @@ def test_short_and_very_long_parts_of_an_article_stay(around):
         body = "<h1>Rain</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs[:5]) + part + "".join(f"<p>{p}</p>" for p in paragraphs[5:])
         page = f"<html><body><div><ul>{'<li><a href=/>Home</a>' * 9}</ul></div>{around.format(body)}<div>Prev</div></body></html>"
         own = " ".join(re.sub("<[^>]*>", " ", part).split())
-        heading = [] if around == "{}" else ["Rain"]  # on the bare body, the article begins with its first paragraph
-        assert main_text(page) == " ".join([*heading, *paragraphs[:5], own, *paragraphs[5:]])
+        assert main_text(page) == " ".join(["Rain", *paragraphs[:5], own, *paragraphs[5:]])
+
+
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class='post no-comments'", "div class='page sticky-header'", "div class='entry share-enabled'", "form"])
+def test_an_element_around_the_article_never_hides_it(wrapper):
+    paragraphs = "".join(f"<p>{STORY} {k}" for k in range(9))
+    page = f"<body><{wrapper}><div class=site-menu>Menu, please.</div><h1>Rain</h1>{paragraphs}<div class=post-comments>{f'<p>{STORY}' * 30}</div></{wrapper.split()[0]}></body>"
+    assert main_text(page) == " ".join(["Rain", *(f"{STORY} {k}" for k in range(9))])
+
+
+def test_unclosed_tags_cost_little():
+    started = time.process_time()
+    assert main_text(f"<div>{STORY}" * 5000).count(STORY) == 5000
+    assert time.process_time() - started < 10
 
 
 def test_lines_of_a_site_go_and_others_stay(spark):
