@@ -33,9 +33,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample in which large sources, languages and kinds of text weigh less than in the collection."""
-    sized, mixture = queries.source_mixture(docs)
-    rated = mixture.rate(sized)
-    return rated.where(mixing.is_sampled(rated["doc_id"], rated["mixing.probability"])).select(*(rated[f"`{name}`"] for name in docs.columns))
+    # The whole row travels in one column, so that no name of it clashes with those that the mixture adds.
+    packed = docs.select(F.struct(docs["*"]).alias("document"), "doc_id", "text", "source", "lang")
+    sized, mixture = queries.source_mixture(packed)
+    return mixture.rate(sized).where(mixing.is_sampled(F.col("doc_id"), F.col("mixing.probability"))).select("document.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
