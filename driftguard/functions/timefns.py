@@ -52,6 +52,13 @@ def month_starts(start, end) -> list[dt.date]:
     return months
 
 
+def whole_days(start, end) -> tuple[dt.datetime, dt.datetime]:
+    """The window widened to whole days."""
+    lo, hi = parse_ts(start), parse_ts(end)
+    first, last = (dt.datetime(t.year, t.month, t.day) for t in (lo, hi))
+    return first, last if last == hi else last + dt.timedelta(days=1)
+
+
 def run_months(start, end) -> list[dt.date]:
     """Months that a run from ``start`` to ``end`` loads: that of ``start``, of one month later, and so on while that
     time is before ``end``. A run from 15 January to 10 February loads January alone."""

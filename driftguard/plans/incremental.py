@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftguard.functions.timefns import month_start, month_starts, parse_ts
+from driftguard.functions.timefns import month_start, month_starts, parse_ts, whole_days
 from driftguard.operators.merges import delete_insert, interval_replacement, merge_upsert
 from driftguard.operators.reports import daily_counts_and_revenue
 from driftguard.plans.common import inputs, store
@@ -198,7 +198,9 @@ def time_interval_replace_report(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Build the report from the loads before ``cutoff``, then refresh one date interval from all loads:
-    its rows are deleted (days left without trips are cleared) and rebuilt ones inserted."""
+    its rows are deleted (days left without trips are cleared) and rebuilt ones inserted. The report has whole days, so
+    an interval that begins or ends within a day refreshes all of that day."""
+    interval = whole_days(*interval)
     t = inputs(spark, tables_dir)
     wh = store(spark, warehouse, "interval-report")
     landed, lookup = t.trips_landed, t.payment_lookup
@@ -226,10 +228,9 @@ def backfill_months(
     for i, month in enumerate(months):
         if f"backfill-{run}-{month.isoformat()}" in done:
             continue
-        month_end = months[i + 1] if i + 1 < len(months) else parse_ts(end).date()
-        first = max(month, parse_ts(start).date())
-        fresh = counts_report(landed, lookup, first, month_end)
-        replace_report_interval(warehouse, fresh, first, month_end)
+        first = max(parse_ts(month), parse_ts(start))
+        last = parse_ts(months[i + 1]) if i + 1 < len(months) else parse_ts(end)
+        replace_report_interval(warehouse, counts_report(landed, lookup, first, last), *whole_days(first, last))
         warehouse.mark_done(REPORT_ASSET, f"backfill-{run}-{month.isoformat()}")
     return warehouse.read(REPORT_ASSET)
 

@@ -11,10 +11,11 @@ from driftguard.functions.timefns import run_months
 from driftguard.operators.checks import CheckFailed
 from driftguard.operators.compare import keyed_diff
 from driftguard.operators.lookup import is_small
-from driftguard.plans import publishing, reporting
+from driftguard.plans import incremental, publishing, quality, reporting
 from driftguard.plans.incremental import backfill_months
 from driftguard.plans.ingest import seed_if_empty
 from driftguard.plans.repair import BatchBlocked, restore_baseline
+from driftguard.plans.staging import staged_trips
 from driftguard.schema import REPORT_ASSET, STAGING_ASSET
 
 
@@ -119,3 +120,25 @@ def test_a_rebuild_that_fails_a_declared_check_publishes_nothing(spark, own_tabl
         reporting.rebuild_window(spark, own_tables, "2024-01-01", "2024-02-01", warehouse)
     assert sorted(map(tuple, warehouse.read(REPORT_ASSET).select("*").collect())) == report
     assert warehouse.read(STAGING_ASSET).count() == staged
+
+
+def test_failed_verification_publishes_nothing(spark, tiny, warehouse):
+    found = quality.verify_rebuilt_tables(spark, tiny, start="2031-01-01", end="2031-02-01", warehouse=warehouse).first()
+    assert found.status == "failed" and not warehouse.exists(STAGING_ASSET) and not warehouse.exists(REPORT_ASSET)
+
+
+def test_appends_keep_the_stored_types(spark, warehouse):
+    warehouse.append(spark.range(2).selectExpr("id", "double(id) as amount"), "numbers")
+    warehouse.append(spark.sql("SELECT 1 AS amount, 7 AS id"), "numbers")
+    with pytest.raises(ValueError, match="types differ"):
+        warehouse.append(spark.sql("SELECT 7.5D AS id, 1.0D AS amount"), "numbers")
+    assert sorted(map(tuple, warehouse.read("numbers").collect())) == [(0, 0.0), (1, 1.0), (7, 1.0)]
+
+
+def test_a_refresh_that_ends_at_midday_keeps_the_day(spark, tiny, warehouse):
+    count = lambda report: report.groupBy().sum("trip_count").first()[0]
+    whole = count(incremental.time_interval_replace_report(spark, tiny, interval=("2024-02-01", "2024-03-16")))
+    assert count(incremental.time_interval_replace_report(spark, tiny, interval=("2024-02-01 09:00:00", "2024-03-15 12:00:00"))) == whole
+    backfilled = incremental.backfill_months_iteratively(spark, tiny, start="2024-01-01", end="2024-01-20 12:00:00")
+    landed = spark.read.parquet(f"{tiny}/trips_landed.parquet")
+    assert count(backfilled) == staged_trips(landed, "2024-01-01", "2024-01-20 12:00:00").count()
