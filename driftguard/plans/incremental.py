@@ -91,31 +91,34 @@ SELECT * FROM fresh WHERE pickup_date >= DATE '2024-02-01' AND pickup_date < DAT
 BACKFILL_MONTHS_ITERATIVELY_SQL = counts_report_sql("trips_landed")
 
 
-def _affected(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Target rows in the months the batch touches (a semi-join on the partition column, which Spark turns
-    into partition pruning of the stored target). Months are few: the list is bounded by the calendar."""
-    months = batch.select(STAGING_PARTITION).distinct()
-    return target.join(F.broadcast(months), STAGING_PARTITION, "left_semi")
+def _affected(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Stored trips of the months the batch touches; the files of other months are not opened. Months are few: the
+    list is bounded by the calendar."""
+    months = [str(row[0]) for row in batch.select(STAGING_PARTITION).distinct().collect()]
+    return warehouse.read_partitions(STAGING_ASSET, months)
 
 
 def upsert_staging(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Upsert staged trips by (trip_id, passenger_count); fails without writing on repeated update keys.
 
-    The updates are read twice (the key check, then the merge), so they are persisted meanwhile; a lost
+    The updates are read more than once (their months, the key check, the merge), so they are persisted meanwhile; a lost
     executor's cached blocks are recomputed from their lineage."""
     updates = updates.persist()
     try:
-        target = warehouse.read(STAGING_ASSET, keep_hidden=True)
-        merged = merge_upsert(_affected(target, updates), updates, MERGE_KEY)
+        merged = merge_upsert(_affected(warehouse, updates), updates, MERGE_KEY)
         return warehouse.overwrite_partitions(merged, STAGING_ASSET, STAGING_PARTITION)
     finally:
         updates.unpersist()
 
 
 def delete_insert_staged(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    target = warehouse.read(STAGING_ASSET, keep_hidden=True)
-    result = delete_insert(_affected(target, batch), batch, ["trip_id"])
-    return warehouse.overwrite_partitions(result, STAGING_ASSET, STAGING_PARTITION)
+    """Delete every stored trip whose id is in the batch, then insert the whole batch."""
+    batch = batch.persist()
+    try:
+        result = delete_insert(_affected(warehouse, batch), batch, ["trip_id"])
+        return warehouse.overwrite_partitions(result, STAGING_ASSET, STAGING_PARTITION)
+    finally:
+        batch.unpersist()
 
 
 def merge_upsert_staging(

@@ -78,8 +78,8 @@ GROUP BY 1, 2, 3
 
 def export_csv_snapshot(df: DataFrame, path: str, order_by: list[str]) -> None:
     """Write ``df`` sorted by ``order_by`` as ONE headed CSV file (NULL as an empty field). Meant for
-    report-sized outputs: the final file is written by a single task."""
-    sorted_df = df.coalesce(1).sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order_by])
+    report-sized outputs: one task sorts and writes the finished rows, and what computes them stays parallel."""
+    sorted_df = df.repartition(1).sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order_by])
     sorted_df.write.mode("errorifexists").option("header", True).csv(path)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftguard.functions.money import cents_sum
-from driftguard.functions.timefns import month_start, parse_ts
+from driftguard.functions.timefns import month_start, parse_ts, whole_days
 from driftguard.operators.checks import (
     CheckSpec,
     declared_checks,
@@ -145,10 +145,33 @@ FROM named GROUP BY 1, 2, 3
 BUILD_TRIPS_REPORT_SQL = STAGED_TRIPS_CTE + DAILY_REPORT_SELECT
 
 
-def highest_grossing_day(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """The pickup date with the highest gross revenue in the window (earliest on ties); no row if none."""
-    staged = staged_trips(inputs(spark, tables_dir).trips_landed, start, end)
-    return top_revenue_day(daily_gross_revenue_of(staged))
+def revenue_by_day(spark: SparkSession, tables_dir: str, start, end, warehouse: Warehouse | None = None, reported=(DEFAULT_START, DEFAULT_END)) -> DataFrame:
+    """Trip count and gross revenue of every pickup date of a window.
+
+    If ``warehouse`` holds the daily report, which was built for the window ``reported``, the whole days that it covers
+    come from there, and only other times are computed from landed trips. Otherwise all of them are.
+    """
+    lo, hi = parse_ts(start), parse_ts(end)
+    if warehouse is None or not warehouse.exists(REPORT_ASSET):
+        return daily_gross_revenue_of(staged_trips(inputs(spark, tables_dir).trips_landed, lo, hi))
+    first, last = max(lo, parse_ts(reported[0])), min(hi, parse_ts(reported[1]))
+    first, last = whole_days(first, first)[1], whole_days(last, last)[0]  # days that are reported in full
+    if first >= last:
+        return revenue_by_day(spark, tables_dir, lo, hi)
+    stored = warehouse.read(REPORT_ASSET).where((F.col("pickup_date") >= F.lit(first.date())) & (F.col("pickup_date") < F.lit(last.date())))
+    days = stored.groupBy("pickup_date").agg(F.sum("trip_count").alias("trip_count"), cents_sum("total_amount").alias("gross_revenue"))
+    for begin, until in ((lo, first), (last, hi)):
+        if begin < until:
+            days = days.unionByName(revenue_by_day(spark, tables_dir, begin, until))
+    return days
+
+
+def highest_grossing_day(
+    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The pickup date with the highest gross revenue in the window (earliest on ties); no row if none.
+    With a ``warehouse`` that holds the daily report, this and the other revenue questions are answered from it."""
+    return top_revenue_day(revenue_by_day(spark, tables_dir, start, end, warehouse))
 
 
 HIGHEST_GROSSING_DAY_SQL = STAGED_TRIPS_CTE + """
@@ -168,10 +191,11 @@ def acceptance_result(top: DataFrame, start, end) -> DataFrame:
     return row.select("pickup_date", "gross_revenue", passed.alias("passed"))
 
 
-def acceptance_check(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def acceptance_check(
+    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Accept the built tables only if the top revenue day exists, earned > 0 and lies inside the window."""
-    staged = staged_trips(inputs(spark, tables_dir).trips_landed, start, end)
-    return acceptance_result(top_revenue_day(daily_gross_revenue_of(staged)), start, end)
+    return acceptance_result(top_revenue_day(revenue_by_day(spark, tables_dir, start, end, warehouse)), start, end)
 
 
 ACCEPTANCE_CHECK_SQL = STAGED_TRIPS_CTE + """
@@ -186,10 +210,11 @@ FROM (SELECT 1 AS one) o LEFT JOIN top t ON true
 """
 
 
-def daily_gross_revenue(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def daily_gross_revenue(
+    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Trip count and gross revenue of every pickup date with staged trips."""
-    staged = staged_trips(inputs(spark, tables_dir).trips_landed, start, end)
-    return daily_gross_revenue_of(staged)
+    return revenue_by_day(spark, tables_dir, start, end, warehouse)
 
 
 DAILY_GROSS_REVENUE_SQL = STAGED_TRIPS_CTE + """
@@ -200,15 +225,14 @@ FROM staged GROUP BY 1
 
 
 def monthly_top_revenue_days(
-    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END
+    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """For each month of the run, its highest-grossing pickup date.
 
     Each month is its own window; because pickup time is part of the trip key, every version of a trip
     falls in one month, so staging the whole run at once equals staging month by month.
     """
-    staged = staged_trips(inputs(spark, tables_dir).trips_landed, start, end)
-    daily = daily_gross_revenue_of(staged).withColumn("pickup_month", month_start("pickup_date"))
+    daily = revenue_by_day(spark, tables_dir, start, end, warehouse).withColumn("pickup_month", month_start("pickup_date"))
     return top_revenue_day_per(daily, "pickup_month").select("pickup_month", "pickup_date", "gross_revenue")
 
 

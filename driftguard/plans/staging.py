@@ -14,12 +14,36 @@ from driftguard.functions.timefns import in_window
 from driftguard.functions.trip_hash import trip_hash
 from driftguard.operators.lookup import lookup_left_join
 from driftguard.operators.versions import latest_versions
-from driftguard.schema import NON_NEGATIVE_AMOUNTS, STAGING_NAMES, TRIP_KEY, UNKNOWN_PAYMENT, VERSION_ORDER
+from driftguard.schema import (
+    LANDED_COLUMNS,
+    NON_NEGATIVE_AMOUNTS,
+    STAGING_NAMES,
+    STAGING_READS,
+    TRIP_KEY,
+    UNKNOWN_PAYMENT,
+    VERSION_ORDER,
+    type_name,
+)
 
 DEFAULT_START = "2024-01-01"
 DEFAULT_END = "2024-07-01"
 
 
+class BatchBlocked(RuntimeError):
+    """A batch lacks or retypes a column that staging reads."""
+
+
+def require_staging_columns(landed: DataFrame) -> DataFrame:
+    """``landed`` itself, if every column that staging reads is there in its declared type; otherwise raises
+    :class:`BatchBlocked`. Only the schema is looked at, so the gate costs no job and closes before anything is
+    written. Names compare without regard to case."""
+    stored = {field.name.lower(): type_name(field.dataType) for field in landed.schema}
+    changed = [f"{name} is {stored.get(name, 'missing')}" for name, kind in LANDED_COLUMNS if name in STAGING_READS and stored.get(name) != kind]
+    if changed:
+        raise BatchBlocked(f"batch cannot be staged: {', '.join(changed)}")
+    return landed
+
+
 def window_rows(landed: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Landed rows picked up in ``[start, end)``; both bounds reach the Parquet scan as pushed filters."""
     return landed.where(in_window("pickup_datetime", start, end))
@@ -35,8 +59,8 @@ def valid_amounts() -> F.Column:
 
 def staged_trips(landed: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """The staged trips of a window, with every landed column: window and vendor filters, the newest
-    version per trip, then the amount filter."""
-    candidates = window_rows(landed, start, end).where(F.col("vendor_id").isNotNull())
+    version per trip, then the amount filter. A batch whose schema drifted is refused."""
+    candidates = window_rows(require_staging_columns(landed), start, end).where(F.col("vendor_id").isNotNull())
     newest = latest_versions(candidates, TRIP_KEY, VERSION_ORDER)
     return newest.where(valid_amounts())
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from driftguard.functions.timefns import in_window, month_start
 from driftguard.operators.reports import daily_report
 from driftguard.operators.versions import latest_versions
-from driftguard.plans.staging import DEFAULT_END, DEFAULT_START, staging_rows, valid_amounts
+from driftguard.plans.staging import DEFAULT_END, DEFAULT_START, require_staging_columns, staging_rows, valid_amounts
 from driftguard.schema import LANDED_COLUMNS, REPORT_ASSET, STAGING_ASSET, TRIP_KEY, VERSION_ORDER, struct
 from driftguard.sources.warehouse import Warehouse
 
@@ -53,7 +53,7 @@ class TripVersionsState:
         self.derive_staging, self.derive_report = derive_staging, derive_report
 
     def apply(self, batch: DataFrame, epoch_id: int | None = None) -> None:
-        rows = batch.where(in_window("pickup_datetime", self.start, self.end) & F.col("vendor_id").isNotNull())
+        rows = require_staging_columns(batch).where(in_window("pickup_datetime", self.start, self.end) & F.col("vendor_id").isNotNull())
         rows = rows.withColumn(MONTH, month_start("pickup_datetime")).persist()
         try:
             months = sorted(r[0] for r in rows.select(MONTH).distinct().collect())
