@@ -178,9 +178,11 @@ class _Tree:
         return sum(math.log10(self.chance(words[max(0, k - 3) : k], word)) for k, word in enumerate(words))
 
 
-@pytest.mark.parametrize("sent_share", [suffix_tree.SENT_SHARE, 0.02])  # in a large corpus, most sequences are below this share
-def test_suffix_tree_is_a_distribution_and_beats_single_words(spark, monkeypatch, sent_share):
+# In a large corpus, most sequences are below the share that is sent, and the tables have many parts.
+@pytest.mark.parametrize("sent_share,part_bytes", [(suffix_tree.SENT_SHARE, suffix_tree.PART_BYTES), (0.02, 500)])
+def test_suffix_tree_is_a_distribution_and_beats_single_words(spark, monkeypatch, sent_share, part_bytes):
     monkeypatch.setattr(suffix_tree, "SENT_SHARE", sent_share)
+    monkeypatch.setattr(suffix_tree, "PART_BYTES", part_bytes)
     rng = random.Random(2)
     follow = {w: rng.choices("abcdefgh", k=2) for w in "abcdefgh"}
     def text() -> str:
