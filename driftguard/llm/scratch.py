@@ -27,10 +27,15 @@ class Scratch:
         path = f"{self.path}/{name}"
         df.write.parquet(path)
         self._made.add(name)
-        gc.collect()
-        self.spark.sparkContext._jvm.System.gc()  # Spark deletes shuffle files once the plans that used them are collected
+        self.release()
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def release(self) -> None:
+        """Let Spark delete the shuffle files of plans that nothing refers to any more, which it does once they are
+        collected. :meth:`save` does so too, but the plan that it was given is still in use then."""
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
+
     def remove(self, *names: str) -> None:
         """Delete tables that this object wrote and that nothing reads any more."""
         hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
