@@ -220,9 +220,7 @@ def _add_level(shorter: DataFrame, sequences: DataFrame, n_parts: int, scratch:
     asked = sequences.mapInArrow(ask, _schema(n="part asker", k="key", x="size stored"))
     told = meet(shorter, asked, answer, _schema(n="part", k="key", x="context_n lower rest need"))
     weighed = scratch.save(meet(sequences, told, weigh, _schema(n="part", k="key n context state", x="lower chance gain need rest")), f"weighed-{length}")
-    del asked, told
     scratch.remove(f"sequences-{length}")
-    scratch.release()
     proposed = weighed.select("part", "state", "gain", "need", "rest").mapInArrow(propose, _schema(n="part asker", k="key", x="gain need rest"))
     decided = scratch.save(meet(shorter, proposed, decide, _schema(n="part", k="key n", x="value") + ", is_level boolean"), f"decided-{length}")
     level = scratch.save(meet(weighed.select("part", "key", "n", "context", "lower", "chance"), decided.where("not is_level"), finish, _schema(n="part", k="key n", x="chance value")), f"level-{length}")
@@ -251,7 +249,6 @@ def fit_suffix_tree(docs: DataFrame, scratch: Scratch, text_col: str = "text") -
     level = scratch.save(counts.mapInArrow(weigh_words, _schema(n="part", k="key n", x="chance value")), "level-1")
     scratch.remove("sequences-1")
     for length in range(2, MAX_CONTEXT + 2):
-        scratch.release()
         level, shorter = _add_level(level, scratch.save(_count_sequences(docs, length, n_parts), f"sequences-{length}"), n_parts, scratch, length)
         tree.levels.append(shorter)
     tree.levels.append(level.drop("chance"))
@@ -261,7 +258,6 @@ def fit_suffix_tree(docs: DataFrame, scratch: Scratch, text_col: str = "text") -
 def _score_level(source: DataFrame, tree: SuffixTree, length: int, scratch: Scratch) -> DataFrame:
     """Sums over each row's sequences of one length, in lists for many rows: ``row``, ``n_tokens``, ``n_known``, ``base``
     and ``value``. ``asker`` tells the batch of texts."""
-    scratch.release()
     n_parts, least = tree.n_parts, max(LEAST_COUNT, SENT_SHARE * tree.n_tokens)
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
