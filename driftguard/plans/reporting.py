@@ -167,11 +167,12 @@ def revenue_by_day(spark: SparkSession, tables_dir: str, start, end, warehouse:
 
 
 def highest_grossing_day(
-    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None
+    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None, reported=(DEFAULT_START, DEFAULT_END)
 ) -> DataFrame:
     """The pickup date with the highest gross revenue in the window (earliest on ties); no row if none.
-    With a ``warehouse`` that holds the daily report, this and the other revenue questions are answered from it."""
-    return top_revenue_day(revenue_by_day(spark, tables_dir, start, end, warehouse))
+    With a ``warehouse`` that holds the daily report of the window ``reported``, this and the other revenue questions
+    are answered from it; see :func:`revenue_by_day`."""
+    return top_revenue_day(revenue_by_day(spark, tables_dir, start, end, warehouse, reported))
 
 
 HIGHEST_GROSSING_DAY_SQL = STAGED_TRIPS_CTE + """
@@ -192,10 +193,10 @@ def acceptance_result(top: DataFrame, start, end) -> DataFrame:
 
 
 def acceptance_check(
-    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None
+    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None, reported=(DEFAULT_START, DEFAULT_END)
 ) -> DataFrame:
     """Accept the built tables only if the top revenue day exists, earned > 0 and lies inside the window."""
-    return acceptance_result(top_revenue_day(revenue_by_day(spark, tables_dir, start, end, warehouse)), start, end)
+    return acceptance_result(top_revenue_day(revenue_by_day(spark, tables_dir, start, end, warehouse, reported)), start, end)
 
 
 ACCEPTANCE_CHECK_SQL = STAGED_TRIPS_CTE + """
@@ -211,10 +212,10 @@ FROM (SELECT 1 AS one) o LEFT JOIN top t ON true
 
 
 def daily_gross_revenue(
-    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None
+    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None, reported=(DEFAULT_START, DEFAULT_END)
 ) -> DataFrame:
     """Trip count and gross revenue of every pickup date with staged trips."""
-    return revenue_by_day(spark, tables_dir, start, end, warehouse)
+    return revenue_by_day(spark, tables_dir, start, end, warehouse, reported)
 
 
 DAILY_GROSS_REVENUE_SQL = STAGED_TRIPS_CTE + """
@@ -225,14 +226,14 @@ FROM staged GROUP BY 1
 
 
 def monthly_top_revenue_days(
-    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None
+    spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END, warehouse: Warehouse | None = None, reported=(DEFAULT_START, DEFAULT_END)
 ) -> DataFrame:
     """For each month of the run, its highest-grossing pickup date.
 
     Each month is its own window; because pickup time is part of the trip key, every version of a trip
     falls in one month, so staging the whole run at once equals staging month by month.
     """
-    daily = revenue_by_day(spark, tables_dir, start, end, warehouse).withColumn("pickup_month", month_start("pickup_date"))
+    daily = revenue_by_day(spark, tables_dir, start, end, warehouse, reported).withColumn("pickup_month", month_start("pickup_date"))
     return top_revenue_day_per(daily, "pickup_month").select("pickup_month", "pickup_date", "gross_revenue")
 
 
