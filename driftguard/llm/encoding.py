@@ -13,7 +13,7 @@ from driftguard.llm.words import text_bytes
 
 # Pieces that a Python worker remembers, and the longest of them: about 110 MB.
 PIECES_REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
-TEXT_BYTES_A_CALL, PIECES_A_CALL = 8 << 20, 2000
+TEXT_BYTES_A_CALL, PIECES_A_CALL = 8 << 20, 20_000
 
 _SPACE, _SPACE_TOKEN = 0x20, "Ġ"  # a space, and how byte-level vocabularies write it
 # First bytes of characters that are surely no white space. Those of some white space in Unicode begin with C2, E1, E2 or E3.
@@ -51,18 +51,27 @@ class Encoder:
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4").tobytes()
 
+    def _encode_joined(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces that have one space each, at their start. Where a piece's first token hides its space, the
+        pieces are halved until it stands alone."""
+        data = self._ids("".join(pieces))
+        if len(pieces) == 1:
+            return [data]
+        starts = np.flatnonzero(self.begins_with_space[np.frombuffer(data, "<i4")])
+        if len(starts) == len(pieces):
+            cuts = [*(4 * starts).tolist(), len(data)]
+            return [data[start:end] for start, end in zip(cuts, cuts[1:])]
+        half = len(pieces) // 2
+        return self._encode_joined(pieces[:half]) + self._encode_joined(pieces[half:])
+
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         found = list(map(self.known.get, pieces))
         new = [k for k, ids in enumerate(found) if ids is None]
         plain = [k for k in new if pieces[k].rfind(" ") == 0] if self.by_word else []
         for at in range(0, len(plain), PIECES_A_CALL):
             some = plain[at : at + PIECES_A_CALL]
-            data = self._ids("".join([pieces[k] for k in some]))
-            starts = np.flatnonzero(self.begins_with_space[np.frombuffer(data, "<i4")])
-            if len(starts) == len(some):
-                cuts = [*(4 * starts).tolist(), len(data)]
-                for k, start, end in zip(some, cuts, cuts[1:]):
-                    found[k] = data[start:end]
+            for k, ids in zip(some, self._encode_joined([pieces[k] for k in some])):
+                found[k] = ids
         for k in new:
             if found[k] is None:
                 found[k] = self._ids(pieces[k])
