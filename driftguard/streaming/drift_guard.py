@@ -3,7 +3,8 @@
 Arrivals are announced by small JSON notices (``{"load_id": ..., "path": ...}``) in a folder; a stream over
 the notices drives the job, and each announced load is read with its OWN schema, so drift is seen before
 any union or cast could hide it. A load missing a column staging reads is repaired when exactly one
-unexpected column of the same type family matches the sink's value shares; it is then appended to the
+unexpected column of the same type family matches the sink's value shares, which are saved beside the sink and
+brought up to date when a load needs them; it is then appended to the
 sink in the landed layout. A load that cannot be repaired is quarantined with the reason. Appends and
 quarantine records are named by load id, so a replayed micro-batch changes nothing.
 """
@@ -22,6 +23,7 @@ from driftguard.operators.drift import (
     missing_reads,
     schema_changes,
 )
+from driftguard.plans.column_counts import column_values
 from driftguard.schema import LANDED_ASSET, LANDED_COLUMNS
 from driftguard.sources import fs
 from driftguard.sources.warehouse import Warehouse
@@ -51,7 +53,7 @@ class DriftGuard:
         if missing:
             if not self.wh.exists(self.sink):
                 return self._quarantine(load_id, batch, "missing columns and no landed data to match them against")
-            inferred = infer_renames(batch, self.wh.read(self.sink), self.expected)
+            inferred = infer_renames(batch, column_values(self.wh, self.sink), self.expected)
             unresolved = [m for m, _, status, _ in inferred if status != "found"]
             if unresolved:
                 return self._quarantine(load_id, batch, f"unresolved missing columns: {sorted(unresolved)}")
