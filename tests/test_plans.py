@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from driftguard.plans import quality
 from driftguard.operators.reports import daily_gross_revenue, daily_report, top_revenue_day
 from driftguard.plans.staging import name_payments, staged_trips
 from driftguard.sources.tables import InputTables
@@ -58,3 +59,7 @@ def test_report_aggregates_partially_before_the_shuffle(tables):
     plan = plan_of(daily_report(name_payments(staged_trips(tables.trips_landed), tables.payment_lookup)))
     assert plan.count("HashAggregate") >= 2
     assert "partial_sum" in plan
+
+
+def test_load_audit_reads_the_landed_trips_once(spark, tiny):
+    assert plan_of(quality.duplicate_load_audit(spark, tiny)).count("- Scan parquet") == 1
