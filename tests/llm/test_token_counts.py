@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from driftguard.llm.encoding import Encoder
 from driftguard.llm.token_counts import count_tokens
 
 tokenizers = pytest.importorskip("tokenizers")
@@ -36,3 +39,18 @@ def test_chunks_give_the_tokens_of_the_whole_text(spark, texts, name, chunk, ove
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).collect() == []
+
+
+def test_a_word_is_encoded_once_whatever_signs_stand_around_it():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    encoder.encode(pa.array(["a word, word. word!\nword (word) word12"]))
+    assert set(encoder.known) == {"a", " word", ",", ".", "!", "\n", "word", " (", ")", "12"}
+    # Made-up texts in which splits depend on what stands around them.
+    parts = ["it's", "'", "'re", " ", "  ", "\n", "\n\n", "\t", "é", "Ö.", "€", "...", "12", "²", "\u00a0", "\u2028", "漢字", "<|endoftext|>", "<|", "endoftext", "word", " word", "\x00"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    ids, counts = encoder.encode(pa.array(texts))
+    ends = np.cumsum([0, *counts])
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [x.ids for x in whole]
