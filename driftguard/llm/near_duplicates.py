@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from driftguard.llm.components import connected_components
 from driftguard.llm.scratch import Scratch
-from driftguard.llm.words import Words, batches_by_size, mix, read_words
+from driftguard.llm.words import BLOCK_BYTES, Words, batches_by_size, mix, read_words
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
@@ -41,6 +41,9 @@ WIDE_BITS, MOST_WIDE_BITS_APART = 2048, 335
 # How many of its rarer shingles an entry of a set keeps, to tell whether a pair has met before.
 SHINGLES_BEFORE = 16
 
+# Rows whose sketches are made at a time: a wide one takes 16 KB until only its bits are kept.
+ROWS_A_PART = 256
+
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -67,7 +70,8 @@ def sketches(codes: np.ndarray, first: np.ndarray, size: int = COORDINATES) -> n
     """One row of ``size`` coordinates for each set; coordinates of an empty set are all ones."""
     count = len(first) - 1
     owner = np.repeat(np.arange(count), np.diff(first))
-    best = np.full(count * size, _EMPTY)
+    unfilled = np.flatnonzero(np.diff(first))
+    best = np.full((count, size), _EMPTY)
     value_bits = 64 - (2 * size - 1).bit_length()  # the bits above hold the round
     for turn in range(2 * size):
         if not len(codes):
@@ -75,15 +79,18 @@ def sketches(codes: np.ndarray, first: np.ndarray, size: int = COORDINATES) -> n
         hashes = mix(codes, turn)
         place = ((hashes >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32) if turn < size else turn - size
         value = (hashes & np.uint64(2**value_bits - 1)) | np.uint64(turn << value_bits)
-        np.minimum.at(best, owner * size + np.asarray(place).astype(np.int64), value)
-        wanting = (best.reshape(count, size) == _EMPTY).any(axis=1)[owner]
-        codes, owner = codes[wanting], owner[wanting]
-    return best.reshape(count, size)
+        np.minimum.at(best.reshape(-1), owner * size + np.asarray(place).astype(np.int64), value)
+        filled = (best[unfilled] != _EMPTY).all(axis=1)
+        if filled.any():
+            unfilled = unfilled[~filled]
+            wanting = np.isin(owner, unfilled)
+            codes, owner = codes[wanting], owner[wanting]
+    return best
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in batches_by_size(whole, "text"):
+        for batch in batches_by_size(whole, "text", BLOCK_BYTES):
             codes, first = shingle_sets(read_words(batch.column("text"), lower=True))
             sketch = sketches(codes, first)
             bands = np.zeros((len(batch), BANDS), np.uint64)
@@ -110,8 +117,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full sets are similar enough."""
     for whole in batches:
-        for batch in batches_by_size(whole, "text_a"):
-            for part in batches_by_size(batch, "text_b"):
+        for batch in batches_by_size(whole, "text_a", BLOCK_BYTES):
+            for part in batches_by_size(batch, "text_b", BLOCK_BYTES):
                 sets_a = shingle_sets(read_words(part.column("text_a"), lower=True))
                 sets_b = shingle_sets(read_words(part.column("text_b"), lower=True))
                 similar = np.zeros(len(part), bool)
@@ -130,16 +137,24 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a bigint, b bigint")
 
 
+def _sets_in_parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The shingle sets of a few texts at a time, so that memory doesn't grow with the rows of a batch."""
+    for at in range(0, len(texts), ROWS_A_PART):
+        rows = pa.RecordBatch.from_arrays([texts.slice(at, ROWS_A_PART)], ["text"])
+        for part in batches_by_size(rows, "text", BLOCK_BYTES):
+            yield shingle_sets(read_words(part.column("text"), lower=True))
+
+
 @F.arrow_udf(ArrayType(LongType()))
 def _shingles(texts: pa.Array) -> pa.Array:
-    codes, first = shingle_sets(read_words(texts, lower=True))
-    return pa.ListArray.from_arrays(first.astype(np.int32), codes.view(np.int64))
+    lists = [pa.ListArray.from_arrays(first.astype(np.int32), codes.view(np.int64)) for codes, first in _sets_in_parts(texts)]
+    return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int64()))
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def _wide_bits(texts: pa.Array) -> pa.Array:
-    sketch = sketches(*shingle_sets(read_words(texts, lower=True)), WIDE_BITS)
-    bits = np.packbits((sketch & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+    parts = [np.packbits((sketches(*sets, WIDE_BITS) & np.uint64(1)).astype(bool), axis=1) for sets in _sets_in_parts(texts)]
+    bits = np.concatenate([np.empty((0, WIDE_BITS // 8), np.uint8), *parts]).view(np.int64)
     return pa.ListArray.from_arrays(np.arange(0, bits.size + 1, bits.shape[1], dtype=np.int32), bits.ravel())
 
 

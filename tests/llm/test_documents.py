@@ -6,9 +6,11 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,6 +206,17 @@ def test_suffix_tree_is_a_distribution_and_beats_single_words(spark, monkeypatch
         assert math.isclose(sum(exact.chance(context, word) for word in [*exact.words, "unknown"]), 1, rel_tol=1e-6)
 
 
+def test_sets_of_a_large_batch_take_little_memory():
+    texts = pa.array([" ".join(_words(random.Random(k), 60)) for k in range(3000)] + [None, ""])
+    for of_batch in (near_duplicates._shingles.func, near_duplicates._wide_bits.func):
+        tracemalloc.start()
+        whole = of_batch(texts)
+        assert tracemalloc.get_traced_memory()[1] < 25 << 20
+        tracemalloc.stop()
+        assert whole.to_pylist() == [row for k in range(0, len(texts), 100) for row in of_batch(texts.slice(k, 100)).to_pylist()]
+        assert len(of_batch(texts[:0])) == 0
+
+
 def test_language_by_letters_seen(spark):
     rng = random.Random(4)
     made = [(i, " ".join(_words(rng, 12, letters)), lang) for i in range(120) for lang, letters in (("aa", "abcdeé"), ("bb", "cdefgh"))]
