@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import itertools
 import math
 import os
 import random
+import time
 import tracemalloc
 from collections import Counter
 
@@ -206,6 +208,25 @@ def test_suffix_tree_is_a_distribution_and_beats_single_words(spark, monkeypatch
         assert math.isclose(sum(exact.chance(context, word) for word in [*exact.words, "unknown"]), 1, rel_tol=1e-6)
 
 
+def test_stored_tables_leave_no_shuffle_files(spark, monkeypatch):
+    folder = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0]
+
+    def files() -> set[str]:
+        return {name for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
+
+    left, before = [], files()
+
+    def wait() -> None:  # Spark deletes them in the background, before unused plans are collected
+        end = time.monotonic() + 10
+        while files() - before and time.monotonic() < end:
+            time.sleep(0.1)
+        left.append(files() - before)
+
+    monkeypatch.setattr(gc, "collect", wait)
+    assert len(Scratch(spark, "test").save(spark.range(1000).repartition(4, "id"), "ids").collect()) == 1000
+    assert left == [set()]
+
+
 def test_sets_of_a_large_batch_take_little_memory():
     texts = pa.array([" ".join(_words(random.Random(k), 60)) for k in range(3000)] + [None, ""])
     for of_batch in (near_duplicates._shingles.func, near_duplicates._wide_bits.func):
