@@ -8,8 +8,13 @@ state that matches what came before.
 
 Every sequence that occurs twice can take part, whatever the size of the corpus. The tree is kept as tables, one for
 each length of sequence, and a text's score is a sum of one value for each sequence in it: what its last word gains
-over the shorter context, and what it leaves to its suffix as a state. Values of sequences that make up one part in
-2^20 of the corpus, which are few, are sent to every executor; the others are looked up by joins.
+over the shorter context, and what it leaves to its suffix as a state.
+
+Sequences are known by 64-bit hashes. A table has one row for each part of the range of hashes, with the part's
+sequences in lists kept as bytes, so that shuffles move few large rows. What a sequence needs to know of its context and suffix is
+asked for once by each part, and a batch of texts names each of its sequences once when they are counted, so a frequent
+word is no burden on the part that holds it. Values of sequences that make up one part in 2^20 of the corpus, which are
+few, are sent to every executor for scoring; the others are looked up in their parts.
 """
 
 from __future__ import annotations
@@ -17,9 +22,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +41,17 @@ DISCOUNT = 0.75
 LEAST_GAIN = 2.0
 END = np.uint64(0x2545F4914F6CDD1D)
 _BATCH_BYTES = 16 << 20
+# Bytes of training text for each part of the tables.
+PART_BYTES = 8 << 20
 
 
 @dataclass
 class SuffixTree:
-    """``levels[k]`` has a row for each sequence of ``k + 1`` words that changes a score: ``key``, ``n``, ``base`` (what
-    a word has over an unknown one) and ``value``, both in nats."""
+    """``levels[k]`` has the sequences of ``k + 1`` words: for each ``part``, their ``key``, ``n`` and ``value`` in nats."""
 
     n_tokens: int
     n_words: int
+    n_parts: int
     levels: list[DataFrame]
 
     @property
@@ -78,58 +87,192 @@ def _sequences(codes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.nd
     return at, keys[at], context[at], suffix[at]
 
 
-def _count_words(docs: DataFrame) -> DataFrame:
-    """Counts of all tokens: ``key`` and ``n``."""
+def _order(keys: np.ndarray) -> np.ndarray:
+    """``np.argsort(keys, kind="stable")`` for hashes. It sorts their high bits and their places as one number, which takes
+    a tenth of the time, and then puts right the few that only differ in their low bits."""
+    bits = np.uint64(max(1, len(keys).bit_length()))
+    low = (np.uint64(1) << bits) - np.uint64(1)
+    order = (np.sort((keys & ~low) | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+    ordered = keys[order]
+    return order[np.argsort(ordered, kind="stable")] if (ordered[1:] < ordered[:-1]).any() else order
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of hashes, which of them in that order differ from the one before, and where those are."""
+    order = _order(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    return order, new, np.flatnonzero(new)
+
+
+def _number_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct row ids, and for each id its place among them."""
+    low, high = (int(rows.min()), int(rows.max())) if len(rows) else (0, 0)
+    if high - low > 8 * len(rows) + 1024:
+        return np.unique(rows, return_inverse=True)  # rows of several files
+    place = (rows - np.uint64(low)).astype(np.int64)
+    seen = np.zeros(high - low + 1, bool)
+    seen[place] = True
+    return np.flatnonzero(seen).astype(np.uint64)[: len(rows)] + np.uint64(low), (np.cumsum(seen) - 1)[place]
+
+
+def _lists(cuts: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Lists of 64-bit values, as bytes, which Spark copies whole."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((8 * cuts).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+_WHOLE = {"key", "context", "suffix", "state", "row", "n"}
+
+
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    """All values of a column of lists; whole numbers as unsigned."""
+    kind, parts = np.uint64 if name in _WHOLE else np.float64, []
+    for chunk in table.column(name).chunks:
+        _, offsets, data = chunk.buffers()
+        if len(chunk) and data is not None:
+            ends = np.frombuffer(offsets, np.int32)[[chunk.offset, chunk.offset + len(chunk)]]
+            parts.append(np.frombuffer(data, np.uint8)[ends[0] : ends[1]].view(kind))
+    return parts[0] if len(parts) == 1 else np.concatenate([np.empty(0, kind), *parts])
+
+
+def _cuts(table: pa.Table, name: str) -> np.ndarray:
+    """Where each row's list begins among all values of a column, and the end of the last."""
+    return np.concatenate(([0], np.cumsum(pc.binary_length(table[name]).to_numpy() // 8, dtype=np.int64)))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in batches_by_size(whole, "text", _BATCH_BYTES):
-                keys, counts = np.unique(_tokens(read_words(batch.column("text"), lower=True))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
-    return docs.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+def _deal(keys: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parts that sorted keys belong to, and where each part's keys begin (one more entry than parts)."""
+    edges = np.arange(1, n_parts, dtype=np.uint64) * np.uint64(2**64 // n_parts if n_parts > 1 else 0)
+    cuts = np.concatenate(([0], np.searchsorted(keys, edges), [len(keys)]))
+    parts = np.flatnonzero(np.diff(cuts))
+    return parts, np.append(cuts[parts], len(keys))
 
 
-def _count_sequences(docs: DataFrame, length: int) -> DataFrame:
-    """Repeated sequences of two words or more: ``key``, ``context``, ``suffix`` and ``n``."""
+def _sums(place: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(place, values, size).astype(float)  # without values, numpy gives whole numbers
+
+
+def _row(part: int, **lists: np.ndarray) -> pa.Table:
+    return pa.table({"part": pa.array([part], pa.int64()), **{name: _lists(np.array([0, len(x)]), x) for name, x in lists.items()}})
+
+
+def _schema(**names: str) -> str:
+    kinds = {"n": "bigint", "x": "binary", "k": "binary"}
+    return ", ".join(f"{name} {kinds[kind]}" for kind, some in names.items() for name in some.split())
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.column("part")[k].as_py(), pa.Table.from_batches([batch.slice(k, 1)])
+
+
+def _count_sequences(docs: DataFrame, length: int, n_parts: int) -> DataFrame:
+    """Sequences that occur, of two words or more those that are repeated: ``key``, ``context``, ``suffix`` and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in batches_by_size(whole, "text", _BATCH_BYTES):
                 _, keys, context, suffix = _sequences(*_tokens(read_words(batch.column("text"), lower=True)), length)
-                _, at, counts = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(suffix[at].view(np.int64)), pa.array(counts)], ["context", "suffix", "n"])
-
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = _joined(*(batch.column(name).to_numpy().view(np.uint64) for name in ("context", "suffix")))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *batch.columns], ["key", *batch.schema.names])
-
-    counts = docs.select("text").mapInArrow(count, "context bigint, suffix bigint, n bigint").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= LEAST_COUNT).mapInArrow(add_keys, "key bigint, context bigint, suffix bigint, n bigint")
-
-
-def _add_level(shorter: DataFrame, sequences: DataFrame, scratch: Scratch, length: int) -> tuple[DataFrame, DataFrame]:
-    """Chances of the last words of ``sequences``, and the contexts that pass as states with what they leave to their
-    suffix. ``shorter`` has ``key``, ``n`` and ``log_chance`` of the sequences one word shorter."""
-    followers = sequences.groupBy("context").agg(F.sum("n").alias("size"), F.count("*").alias("stored"))
-    contexts = followers.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("context_n")), "context")
-    contexts = contexts.withColumn("rest", F.greatest(F.lit(1e-12), 1 - (F.col("size") - DISCOUNT * F.col("stored")) / F.col("context_n")))
-    placed = sequences.join(contexts, "context").join(shorter.select(F.col("key").alias("suffix"), F.col("log_chance").alias("lower")), "suffix")
-    own = (F.col("n") - DISCOUNT) / F.col("context_n")
-    chances = scratch.save(placed.drop("suffix").withColumn("chance", F.log(own + F.col("rest") * F.exp("lower"))), f"chances-{length}")
-    gains = chances.groupBy("context").agg(
-        F.sum(F.col("n") * (F.col("chance") - F.col("lower"))).alias("gain"), *(F.first(name).alias(name) for name in ("context_n", "size", "stored", "rest"))
-    )
-    passed = F.col("gain") + (F.col("context_n") - F.col("size")) * F.log("rest") > LEAST_GAIN * F.col("stored")
-    states = scratch.save(gains.where(passed).select("context", F.col("context_n").alias("state_n"), F.log("rest").alias("log_rest")), f"states-{length}")
-    level = chances.join(states, "context", "left").select(
-        "key", "n", F.when(F.col("log_rest").isNull(), F.col("lower")).otherwise(F.col("chance")).alias("log_chance"),
-        F.coalesce(F.col("chance") - F.col("lower") - F.col("log_rest"), F.lit(0.0)).alias("value"),
-    )
-    level = scratch.save(level, f"level-{length}")
-    scratch.remove(f"chances-{length}")
-    return level, states
+                order, _, first = _groups(keys)
+                at, counts = order[first], np.diff(np.append(first, len(keys)))
+                parts, cuts = _deal(keys[at], n_parts)
+                yield pa.RecordBatch.from_arrays([pa.array(parts), *(_lists(cuts, x) for x in (context[at], suffix[at], counts))], ["part", "context", "suffix", "n"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        context, suffix, n = (_flat(table, name) for name in ("context", "suffix", "n"))
+        keys = _joined(context, suffix) if length > 1 else suffix
+        order, _, first = _groups(keys)
+        n = np.add.reduceat(n[order], first) if len(first) else n
+        kept = n >= (LEAST_COUNT if length > 1 else 1)
+        at = order[first[kept]]
+        return _row(table["part"][0].as_py(), key=keys[at], context=context[at], suffix=suffix[at], n=n[kept])
+
+    counted = docs.select("text").mapInArrow(count, _schema(n="part", k="context suffix n"))
+    return counted.groupBy("part").applyInArrow(add_up, _schema(n="part", k="key context suffix n"))
+
+
+def _add_level(shorter: DataFrame, sequences: DataFrame, n_parts: int, scratch: Scratch, length: int) -> tuple[DataFrame, DataFrame]:
+    """The level of ``sequences``, and ``shorter``, the level of the sequences one word shorter, with what those that pass
+    as states leave to their suffix. Until its states are known, a level also has ``chance``, the log chance of each
+    sequence's last word."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, row in _rows(batches):
+            context, suffix, n = (_flat(row, name) for name in ("context", "suffix", "n"))
+            both = np.concatenate((context, suffix))
+            order, new, first = _groups(both)
+            keys, place = both[order[first]], np.empty(len(both), np.int64)
+            place[order] = np.cumsum(new) - 1
+            place = place[: len(context)]
+            parts, cuts = _deal(keys, n_parts)
+            lists = (keys, _sums(place, n, len(keys)), np.bincount(place, minlength=len(keys)).astype(float))
+            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(np.full(len(parts), part)), *(_lists(cuts, x) for x in lists)], ["part", "asker", "key", "size", "stored"])
+
+    def answer(level: pa.Table, asked: pa.Table) -> pa.Table:
+        place = _find(_flat(level, "key"), _flat(asked, "key"))
+        n = _flat(level, "n").astype(float)
+        size, stored = (_sums(place, _flat(asked, name), len(n)) for name in ("size", "stored"))
+        rest = np.maximum(1e-12, 1 - (size - DISCOUNT * stored) / n)
+        need = LEAST_GAIN * stored - (n - size) * np.log(rest)
+        cuts = _cuts(asked, "key")
+        lists = {"key": _flat(asked, "key"), "context_n": n[place], "lower": _flat(level, "chance")[place], "rest": rest[place], "need": need[place]}
+        return pa.table({"part": asked["asker"], **{name: _lists(cuts, x) for name, x in lists.items()}})
+
+    def weigh(own: pa.Table, told: pa.Table) -> pa.Table:
+        keys, n = _flat(told, "key"), _flat(own, "n")
+        order = _order(keys)
+        context, suffix = (order[_find(keys[order], _flat(own, name))] for name in ("context", "suffix"))
+        context_n, lower, rest, need = (_flat(told, name) for name in ("context_n", "lower", "rest", "need"))
+        chance = np.log((n - DISCOUNT) / context_n[context] + rest[context] * np.exp(lower[suffix]))
+        gain = _sums(context, n * (chance - lower[suffix]), len(keys))
+        asked = order[np.bincount(context, minlength=len(keys))[order] > 0]
+        return _row(
+            own["part"][0].as_py(), key=_flat(own, "key"), n=n, context=_flat(own, "context"), lower=lower[suffix], chance=chance,
+            state=keys[asked], gain=gain[asked], need=need[asked], rest=np.log(rest[asked]),
+        )
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, row in _rows(batches):
+            parts, cuts = _deal(_flat(row, "state"), n_parts)
+            lists = [_lists(cuts, _flat(row, name)) for name in ("state", "gain", "need", "rest")]
+            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(np.full(len(parts), part)), *lists], ["part", "asker", "key", "gain", "need", "rest"])
+
+    def decide(level: pa.Table, asked: pa.Table) -> pa.Table:
+        keys, states, value = _flat(level, "key"), _flat(asked, "key"), _flat(level, "value").copy()
+        place, rest = _find(keys, states), _flat(asked, "rest")
+        passed = _sums(place, _flat(asked, "gain"), len(keys))[place] > _flat(asked, "need")
+        left = np.zeros(len(keys))
+        left[place[passed]] = rest[passed]
+        value += left
+        ends = np.concatenate(([0], np.cumsum(passed)))[_cuts(asked, "key")]
+        told = pa.table({"part": asked["asker"], "key": _lists(ends, states[passed]), "n": _lists(ends, states[passed]), "value": _lists(ends, rest[passed])})
+        used = value != 0
+        own = _row(level["part"][0].as_py(), key=keys[used], n=_flat(level, "n")[used], value=value[used])
+        both = pa.concat_tables([own, told])
+        return both.append_column("is_level", pa.array(np.arange(both.num_rows) == 0))
+
+    def finish(own: pa.Table, told: pa.Table) -> pa.Table:
+        keys, rest = _flat(told, "key"), _flat(told, "value")
+        order = _order(keys)
+        place = _find(keys[order], _flat(own, "context"))
+        passed, lower, chance = place >= 0, _flat(own, "lower"), _flat(own, "chance")
+        value = np.zeros(len(place))
+        value[passed] = (chance - lower)[passed] - rest[order[place[passed]]]
+        return _row(own["part"][0].as_py(), key=_flat(own, "key"), n=_flat(own, "n"), chance=np.where(passed, chance, lower), value=value)
+
+    def meet(left: DataFrame, right: DataFrame, work, schema: str) -> DataFrame:
+        return left.groupBy("part").cogroup(right.groupBy("part")).applyInArrow(work, schema)
+
+    asked = sequences.mapInArrow(ask, _schema(n="part asker", k="key", x="size stored"))
+    told = meet(shorter, asked, answer, _schema(n="part", k="key", x="context_n lower rest need"))
+    weighed = scratch.save(meet(sequences, told, weigh, _schema(n="part", k="key n context state", x="lower chance gain need rest")), f"weighed-{length}")
+    scratch.remove(f"sequences-{length}")
+    proposed = weighed.select("part", "state", "gain", "need", "rest").mapInArrow(propose, _schema(n="part asker", k="key", x="gain need rest"))
+    decided = scratch.save(meet(shorter, proposed, decide, _schema(n="part", k="key n", x="value") + ", is_level boolean"), f"decided-{length}")
+    level = scratch.save(meet(weighed.select("part", "key", "n", "context", "lower", "chance"), decided.where("not is_level"), finish, _schema(n="part", k="key n", x="chance value")), f"level-{length}")
+    scratch.remove(f"weighed-{length}", f"level-{length - 1}")
+    return level, decided.where("is_level").drop("is_level")
 
 
 def fit_suffix_tree(docs: DataFrame, scratch: Scratch, text_col: str = "text") -> SuffixTree:
@@ -139,48 +282,96 @@ def fit_suffix_tree(docs: DataFrame, scratch: Scratch, text_col: str = "text") -
     only its root, in which every word is unknown.
     """
     docs = docs.select(F.col(text_col).alias("text"))
-    counts = scratch.save(_count_words(docs), "word-counts")
-    tree = SuffixTree(*counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first(), [])
-    level = counts.select("key", "n", F.log((F.col("n") + 0.5) / tree.unit).alias("log_chance"), F.log((F.col("n") + 0.5) / 0.5).alias("value"))
-    for length in range(1, MAX_CONTEXT + 2):
-        values = level.select("key", "n", (F.col("value") if length == 1 else F.lit(0.0)).alias("base"), "value")
-        if length <= MAX_CONTEXT:
-            sequences = scratch.save(_count_sequences(docs, length + 1), f"sequences-{length + 1}")
-            level, states = _add_level(level, sequences, scratch, length + 1)
-            scratch.remove(f"sequences-{length + 1}")
-            values = values.join(states, values["key"] == states["context"], "left").select("key", "n", "base", (F.col("value") + F.coalesce("log_rest", F.lit(0.0))).alias("value"))
-        tree.levels.append(scratch.save(values.where("base != 0 or value != 0"), f"values-{length}"))
+    n_parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    counts = scratch.save(_count_sequences(docs, 1, n_parts), "sequences-1")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, row in _rows(batches):
+            n = _flat(row, "n")
+            yield pa.RecordBatch.from_pydict({"n": [int(n.sum())], "words": [len(n)]})
+
+    totals = counts.mapInArrow(add_up, "n bigint, words bigint")
+    tree = SuffixTree(*totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first(), n_parts, [])
+    unit = tree.unit
+
+    def weigh_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, row in _rows(batches):
+            n = _flat(row, "n")
+            yield from _row(part, key=_flat(row, "key"), n=n, chance=np.log((n + 0.5) / unit), value=np.log((n + 0.5) / 0.5)).to_batches()
+
+    level = scratch.save(counts.mapInArrow(weigh_words, _schema(n="part", k="key n", x="chance value")), "level-1")
+    scratch.remove("sequences-1")
+    for length in range(2, MAX_CONTEXT + 2):
+        level, shorter = _add_level(level, scratch.save(_count_sequences(docs, length, n_parts), f"sequences-{length}"), n_parts, scratch, length)
+        tree.levels.append(shorter)
+    tree.levels.append(level.drop("chance"))
     return tree
 
 
 def _score_level(source: DataFrame, tree: SuffixTree, length: int, scratch: Scratch) -> DataFrame:
-    """Sums over each row's sequences of one length: ``row``, ``n_tokens``, ``n_known``, ``base`` and ``value``."""
-    values = tree.levels[length - 1]
-    sent = values.where(F.col("n") >= max(LEAST_COUNT, SENT_SHARE * tree.n_tokens)).orderBy("key").toArrow()
-    shared = source.sparkSession.sparkContext.broadcast([sent[name].to_numpy() for name in ("key", "base", "value")])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, *parts = shared.value
+    """Sums over each row's sequences of one length, in lists for many rows: ``row``, ``n_tokens``, ``n_known``, ``base``
+    and ``value``. ``asker`` tells the batch of texts."""
+    n_parts, least = tree.n_parts, max(LEAST_COUNT, SENT_SHARE * tree.n_tokens)
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, row in _rows(batches):
+            n = _flat(row, "n")
+            yield pa.RecordBatch.from_arrays([pa.array(_flat(row, name)[n >= least].view(kind)) for name, kind in (("key", np.int64), ("n", np.int64), ("value", float))], ["key", "n", "value"])
+
+    sent = tree.levels[length - 1].mapInArrow(frequent, "key bigint, n bigint, value double").toArrow()
+    keys = sent["key"].to_numpy().view(np.uint64)
+    order = _order(keys)
+    shared = source.sparkSession.sparkContext.broadcast((keys[order], sent["n"].to_numpy()[order], sent["value"].to_numpy()[order]))
+    sums = ["n_tokens", "n_known", "base", "value"]
+
+    def add_up(row: np.ndarray, n: np.ndarray, value: np.ndarray, size: int) -> list[np.ndarray]:
+        """Known words, their value as single words, and the value of all sequences, for each row."""
+        words = [np.bincount(row, minlength=size).astype(float), _sums(row, np.log((n + 0.5) / 0.5), size)] if length == 1 else [np.zeros(size)] * 2
+        return [*words, _sums(row, value, size)]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent_keys, frequent_n, frequent_value = shared.value
         for whole in batches:
-            for batch in batches_by_size(whole, "text", _BATCH_BYTES // 2):
+            for batch in batches_by_size(whole, "text", _BATCH_BYTES):
                 codes, first = _tokens(read_words(batch.column("text"), lower=True))
-                at, found, *_ = _sequences(codes, first, length)
-                row, found = np.searchsorted(first, at, "right") - 1, found.view(np.int64)
-                place = _find(keys, found)
-                known, n = place >= 0, batch.num_rows
-                sums = [np.bincount(row[known], part[place[known]], n).astype(float) for part in parts]
-                ends = np.concatenate(([0], np.cumsum(np.bincount(row[~known], minlength=n))))
-                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found[~known]))
-                columns = [pa.array(np.diff(first)), pa.array(np.bincount(row[known], minlength=n)), *map(pa.array, sums), lists]
-                yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", "n_tokens", "n_known", "base", "value", "rare"])
-
-    parts = scratch.save(source.select("row", "text").mapInArrow(score, "row bigint, n_tokens bigint, n_known bigint, base double, value double, rare array<bigint>"), f"parts-{length}")
-    rare = parts.select("row", F.explode("rare").alias("key")).join(values, "key")
-    looked_up = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum("base").alias("more_base"), F.sum("value").alias("more_value"))
-    sums = [(F.col(name) + F.coalesce(f"more_{name.removeprefix('n_')}", F.lit(0))).alias(name) for name in ("n_known", "base", "value")]
-    scored = scratch.save(parts.drop("rare").join(looked_up, "row", "left").select("row", "n_tokens", *sums), f"scores-{length}")
-    scratch.remove(f"parts-{length}")
-    return scored
+                at, keys, *_ = _sequences(codes, first, length)
+                order = _order(keys)
+                keys, row = keys[order], np.repeat(np.arange(batch.num_rows), np.diff(first))[at[order]]
+                place, rows = _find(frequent_keys, keys), batch.column("row").to_numpy()
+                known = place >= 0
+                found = add_up(row[known], frequent_n[place[known]], frequent_value[place[known]], len(rows))
+                tokens = np.diff(first).astype(float) if length == 1 else np.zeros(len(rows))
+                all_rows, none = np.array([0, len(rows)]), np.zeros(2)
+                lists = [_lists(none, np.empty(0, np.int64)), *(_lists(all_rows, x) for x in (rows, tokens, *found))]
+                yield pa.RecordBatch.from_arrays([pa.array([int(rows[0]) % n_parts]), pa.array(rows[:1]), *lists], ["part", "asker", "key", "row", *sums])
+                parts, cuts = _deal(keys[~known], n_parts)
+                empty = _lists(np.zeros(len(parts) + 1), np.empty(0))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(parts), pa.array(np.full(len(parts), rows[0])), _lists(cuts, keys[~known]), _lists(cuts, rows[row[~known]]), *[empty] * 4], ["part", "asker", "key", "row", *sums]
+                )
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, level = None, None
+        for here, asked in _rows(batches):
+            if asked["asker"][0].as_py() is None:
+                part, level = here, [_flat(asked, name) for name in ("key", "row", "value")]
+                continue
+            found = asked
+            if len(keys := _flat(asked, "key")):
+                if part != here:
+                    continue  # no sequence of this part has a value
+                place = _find(level[0], keys)
+                rows, row = _number_rows(_flat(asked, "row")[place >= 0])
+                n, value = (x[place[place >= 0]] for x in level[1:])
+                found = _row(here, row=rows, n_tokens=np.zeros(len(rows)), **dict(zip(sums[1:], add_up(row, n, value, len(rows))))).append_column("asker", asked["asker"])
+            yield from found.select(["asker", "row", *sums]).to_batches()
+
+    asked = source.select("row", "text").mapInArrow(ask, _schema(n="part asker", k="key row", x=" ".join(sums)))
+    none = F.lit("").cast("binary")
+    level = tree.levels[length - 1].select("part", F.lit(None).cast("bigint").alias("asker"), "key", F.col("n").alias("row"), *(none.alias(name) for name in sums[:3]), "value")
+    # A part's values come first, then one batch of texts after the other.
+    met = level.union(asked).repartition("part").sortWithinPartitions("part", F.col("asker").asc_nulls_first())
+    return scratch.save(met.mapInArrow(answer, _schema(n="asker", k="row", x=" ".join(sums))), f"scores-{length}")
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree, scratch: Scratch, text_col: str = "text") -> DataFrame:
@@ -191,10 +382,17 @@ def score_documents(docs: DataFrame, tree: SuffixTree, scratch: Scratch, text_co
     """
     others = [name for name in docs.columns if name != text_col]
     source = scratch.save(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(F.lit(0).alias("_"), *(docs[f"`{x}`"] for x in others)).alias("others"), docs[text_col].alias("text")), "texts")
-    whole = _score_level(source, tree, 1, scratch)
-    for length in range(2, len(tree.levels) + 1):
-        whole = whole.union(_score_level(source, tree, length, scratch).select("row", F.lit(0), F.lit(0), F.lit(0.0), "value"))
-    whole = whole.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base", "value")))
+    sums = ["n_tokens", "n_known", "base", "value"]
+
+    def add_up(table: pa.Table) -> pa.Table:
+        rows, row = _number_rows(_flat(table, "row"))
+        return pa.table({"row": rows.view(np.int64), **{name: _sums(row, _flat(table, name), len(rows)) for name in sums}})
+
+    whole = reduce(DataFrame.union, [_score_level(source, tree, length, scratch) for length in range(1, len(tree.levels) + 1)])
+    whole = whole.groupBy("asker").applyInArrow(add_up, "row bigint, " + ", ".join(f"{name} double" for name in sums))
     unknown = F.col("n_tokens") * math.log(0.5 / tree.unit)
-    scored = F.struct("n_tokens", "n_known", *(((unknown + F.col(part)) / math.log(10)).alias(name) for part, name in (("base", "base_score"), ("value", "score"))))
+    scored = F.struct(
+        *(F.col(name).cast("bigint").alias(name) for name in sums[:2]),
+        *(((unknown + F.col(part)) / math.log(10)).alias(name) for part, name in (("base", "base_score"), ("value", "score"))),
+    )
     return whole.join(source.select("row", "others"), "row").select(*(F.col("others")[x].alias(x) for x in others), scored.alias("scored"))

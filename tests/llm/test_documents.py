@@ -182,9 +182,11 @@ class _Tree:
         return sum(math.log10(self.chance(words[max(0, k - 3) : k], word)) for k, word in enumerate(words))
 
 
-@pytest.mark.parametrize("sent_share", [suffix_tree.SENT_SHARE, 0.02])  # in a large corpus, most sequences are below this share
-def test_suffix_tree_is_a_distribution_and_beats_single_words(spark, monkeypatch, sent_share):
+# In a large corpus, most sequences are below the share that is sent, and the tables have many parts.
+@pytest.mark.parametrize("sent_share,part_bytes", [(suffix_tree.SENT_SHARE, suffix_tree.PART_BYTES), (0.02, suffix_tree.PART_BYTES), (0.02, 500)])
+def test_suffix_tree_is_a_distribution_and_beats_single_words(spark, monkeypatch, sent_share, part_bytes):
     monkeypatch.setattr(suffix_tree, "SENT_SHARE", sent_share)
+    monkeypatch.setattr(suffix_tree, "PART_BYTES", part_bytes)
     rng = random.Random(2)
     follow = {w: rng.choices("abcdefgh", k=2) for w in "abcdefgh"}
     def text() -> str:
@@ -208,6 +210,12 @@ def test_suffix_tree_is_a_distribution_and_beats_single_words(spark, monkeypatch
         assert math.isclose(sum(exact.chance(context, word) for word in [*exact.words, "unknown"]), 1, rel_tol=1e-6)
 
 
+def test_hashes_are_ordered_whatever_their_bits():
+    high = np.random.default_rng(1).integers(0, 2**64, 500, np.uint64)
+    for keys in (high, high >> np.uint64(55), np.repeat(high[:9], 50) + np.arange(450, dtype=np.uint64) % np.uint64(7), high[:1], high[:0]):
+        assert (suffix_tree._order(keys) == np.argsort(keys, kind="stable")).all()
+
+
 def test_stored_tables_leave_no_shuffle_files(spark, monkeypatch):
     folder = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0]
 
