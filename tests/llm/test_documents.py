@@ -210,6 +210,23 @@ def test_suffix_tree_is_a_distribution_and_beats_single_words(spark, monkeypatch
         assert math.isclose(sum(exact.chance(context, word) for word in [*exact.words, "unknown"]), 1, rel_tol=1e-6)
 
 
+def test_longer_sequences_are_looked_up_only_if_their_parts_repeat():
+    rng = random.Random(5)
+    made = [" ".join(rng.choices([*"abcdefgh", *(f"once{k}" for k in range(400))], [50] * 8 + [1] * 400, k=40)) for _ in range(30)] + ["", "a"]
+    texts = [(*text.split(), None) for text in made]
+    [packed] = suffix_tree._pack([pa.RecordBatch.from_pydict({"row": list(range(len(made))), "text": made})])
+    own = pa.Table.from_batches([packed])
+    for size in (2, 3, 4):
+        if size > 2:
+            at, keys, which = suffix_tree._sequences(own, size - 1)
+            own = suffix_tree._keep(own, at, keys, which, np.bincount(which, minlength=len(keys)) >= 2)
+        n = Counter(text[k : k + size - 1] for text in texts for k in range(len(text) - size + 2))
+        expected = Counter(text[k : k + size] for text in texts for k in range(len(text) - size + 1))
+        expected = {key: count for key, count in expected.items() if size == 2 or min(n[key[1:]], n[key[:-1]]) >= 2}
+        _, keys, which = suffix_tree._sequences(own, size)
+        assert sorted(np.bincount(which, minlength=len(keys))) == sorted(expected.values())
+
+
 def test_hashes_are_ordered_whatever_their_bits():
     high = np.random.default_rng(1).integers(0, 2**64, 500, np.uint64)
     for keys in (high, high >> np.uint64(55), np.repeat(high[:9], 50) + np.arange(450, dtype=np.uint64) % np.uint64(7), high[:1], high[:0]):
